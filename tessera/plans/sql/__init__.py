@@ -31,9 +31,24 @@ def available() -> list[str]:
     return sorted(p.stem for p in _HERE.glob("*.sql"))
 
 
+_INCLUDE = re.compile(r"\{\{(\w+)(?::(\w+))?\}\}")
+
+
+def _expand(body: str) -> str:
+    """Inline ``{{other}}`` (or ``{{other:split}}``, with that split instead of 'train')."""
+
+    def include(m: re.Match) -> str:
+        text = _expand(load(m.group(1)))
+        if m.group(2):
+            text = text.replace("'train'", f"'{m.group(2)}'")
+        return text
+
+    return _INCLUDE.sub(include, body)
+
+
 def reference_sql(name: str) -> str:
     """Complete SQL for ``name`` over the raw input tables."""
-    body = load(name)
+    body = _expand(load(name))
     if name.startswith("curate_"):
         return body
     if not re.search(r"\b(" + "|".join(CURATED_TABLES) + r")\b", body):
