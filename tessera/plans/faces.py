@@ -117,8 +117,19 @@ def embedding_quality_report(embeddings: DataFrame, manifest: DataFrame) -> Data
 # ---------------------------------------------------------------------------
 
 
-def sample_triplets(embeddings: DataFrame, split: str = "train", seed: int = 0, epoch: int = 0) -> DataFrame:
-    """One (anchor, positive, negative) triplet per image whose label has another image.
+def _placed_rows(embeddings: DataFrame, split: str):
+    """Rows of a split in (label, id) order with label size ``c`` and offset ``o``; and N."""
+    rows = embeddings.where(F.col("split") == split).select("id", "label")
+    stats = rows.agg(F.count(F.lit(1)).alias("n"), F.countDistinct("label").alias("labels")).first()
+    if stats["labels"] < 2:
+        return None, 0
+    placed = with_global_position(rows, ["label", "id"], "pos")
+    by_label = placed.groupBy("label").agg(F.count(F.lit(1)).alias("c"), F.min("pos").alias("o"))
+    return placed.join(by_label, "label"), stats["n"]
+
+
+def sample_triplet_epochs(embeddings: DataFrame, split: str = "train", seed: int = 0, epochs=(0,)) -> DataFrame:
+    """Triplets of several epochs at once: ``epoch, anchor_id, positive_id, negative_id``.
 
     Rows are placed in a global order by (label, id): a label of size ``c``
     starts at offset ``o`` and an image has rank ``r`` inside it. With
@@ -126,34 +137,42 @@ def sample_triplets(embeddings: DataFrame, split: str = "train", seed: int = 0,
     ``(r + 1 + h1 mod (c - 1)) mod c`` of the same label (never the anchor),
     and the negative at position ``j = h2 mod (N - c)`` of the other rows,
     shifted by ``c`` past the anchor's label. Both are uniform, and are
-    looked up with equi-joins on position.
+    looked up with equi-joins on position. The placement is computed once
+    for all epochs.
     """
-    rows = embeddings.where(F.col("split") == split).select("id", "label")
-    stats = rows.agg(F.count(F.lit(1)).alias("n"), F.countDistinct("label").alias("labels")).first()
-    schema = "anchor_id bigint, positive_id bigint, negative_id bigint"
-    if stats["labels"] < 2:
+    schema = "epoch int, anchor_id bigint, positive_id bigint, negative_id bigint"
+    placed, total = _placed_rows(embeddings, split)
+    if placed is None:
         return embeddings.sparkSession.createDataFrame([], schema)
-    total = stats["n"]
-    placed = with_global_position(rows, ["label", "id"], "pos")
-    by_label = placed.groupBy("label").agg(F.count(F.lit(1)).alias("c"), F.min("pos").alias("o"))
-    anchors = placed.join(by_label, "label").where(F.col("c") >= 2)
-    h1 = md5_uniform_int(F.lit(seed), F.lit(epoch), F.col("id"), F.lit("positive"))
-    h2 = md5_uniform_int(F.lit(seed), F.lit(epoch), F.col("id"), F.lit("negative"))
+    anchors = placed.where(F.col("c") >= 2).select(
+        "id", "pos", "c", "o", F.explode(F.array(*[F.lit(int(e)) for e in epochs])).alias("epoch")
+    )
+    h1 = md5_uniform_int(F.lit(seed), F.col("epoch"), F.col("id"), F.lit("positive"))
+    h2 = md5_uniform_int(F.lit(seed), F.col("epoch"), F.col("id"), F.lit("negative"))
     r = F.col("pos") - F.col("o")
     j = F.pmod(h2, F.lit(total) - F.col("c"))
     picks = anchors.select(
+        F.col("epoch").cast("int").alias("epoch"),
         F.col("id").alias("anchor_id"),
         (F.col("o") + F.pmod(r + 1 + F.pmod(h1, F.col("c") - 1), F.col("c"))).alias("_ppos"),
         F.when(j < F.col("o"), j).otherwise(j + F.col("c")).alias("_npos"),
     )
-    positions = placed.select(F.col("pos"), F.col("id"))
+    positions = placed.select("pos", "id")
     return (
         picks.join(positions.withColumnRenamed("pos", "_ppos").withColumnRenamed("id", "positive_id"), "_ppos")
         .join(positions.withColumnRenamed("pos", "_npos").withColumnRenamed("id", "negative_id"), "_npos")
-        .select("anchor_id", "positive_id", "negative_id")
+        .select("epoch", "anchor_id", "positive_id", "negative_id")
     )
 
 
+def sample_triplets(embeddings: DataFrame, split: str = "train", seed: int = 0, epoch: int = 0) -> DataFrame:
+    """One (anchor, positive, negative) triplet per image whose label has another image.
+
+    Choices depend only on (seed, epoch, id); see :func:`sample_triplet_epochs`.
+    """
+    return sample_triplet_epochs(embeddings, split, seed, (epoch,)).drop("epoch")
+
+
 def _role_lookup(embeddings: DataFrame, role: str, with_vec: bool = True) -> DataFrame:
     cols = [F.col("id").alias(f"{role}_id"), F.col("label").alias(f"{role}_label")]
     if with_vec:
@@ -235,33 +254,57 @@ BATCH_METRIC_SCHEMA = T.StructType(
 )
 
 
+def distance_matrix(vecs: np.ndarray, exact: bool = True) -> np.ndarray:
+    """All-pairs distances of one bounded batch of rows.
+
+    ``exact`` sums squared differences (identical rows are exactly 0);
+    otherwise the faster Gram identity is used, clamped at 0.
+    """
+    if exact:
+        out = np.empty((len(vecs), len(vecs)))
+        for start, block in neighbors.exact_distances(vecs, vecs):
+            out[start : start + block.shape[0]] = block
+        return out
+    sq = (vecs * vecs).sum(axis=1)
+    return np.sqrt(np.maximum(sq[:, None] + sq[None, :] - 2.0 * vecs @ vecs.T, 0.0))
+
+
+def leave_one_out_accuracy(vecs: np.ndarray, labels: np.ndarray, ns=(1, 5), exact: bool = True) -> dict[int, float]:
+    """Share of rows whose label is among the first ``n`` distinct labels of the other rows.
+
+    A label's key for a row is its nearest other row's distance, ties broken
+    by that row's position; each row is its own identity, so a repeated
+    vector is another row at distance 0.
+    """
+    m = len(labels)
+    if m == 0:
+        return {n: float("nan") for n in ns}
+    dist = distance_matrix(vecs, exact)
+    np.fill_diagonal(dist, np.inf)
+    order = np.argsort(labels, kind="stable")
+    sorted_labels = labels[order]
+    starts = np.flatnonzero(np.r_[True, sorted_labels[1:] != sorted_labels[:-1]])
+    d = dist[:, order]
+    best = np.minimum.reduceat(d, starts, axis=1)
+    group_of_col = np.repeat(np.arange(len(starts)), np.diff(np.r_[starts, m]))
+    at_best = d == best[:, group_of_col]
+    first_idx = np.minimum.reduceat(np.where(at_best, order[None, :], m), starts, axis=1)
+    ranking = np.lexsort((first_idx, best), axis=-1)
+    own = np.searchsorted(sorted_labels[starts], labels)
+    ranked_best = np.take_along_axis(best, ranking, axis=1)
+    hit_pos = np.argmax(ranking == own[:, None], axis=1)
+    reachable = np.isfinite(np.take_along_axis(ranked_best, hit_pos[:, None], axis=1)[:, 0])
+    return {n: float(((hit_pos < n) & reachable).mean()) for n in ns}
+
+
 def _batch_accuracy(ns=(1, 5)):
     role_order = {r: i for i, r in enumerate(ROLES)}
 
     def kernel(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.assign(_role=pdf["role"].map(role_order)).sort_values(["id", "anchor_id", "_role"], kind="stable")
         vecs = np.stack([np.asarray(v, dtype=np.float64) for v in pdf["embedding"]])
-        labels = pdf["label"].to_numpy()
-        top = max(ns)
-        hits = {n: 0 for n in ns}
-        for start, dist in neighbors.exact_distances(vecs, vecs):
-            for row in range(dist.shape[0]):
-                me = start + row
-                d = dist[row].copy()
-                d[me] = np.inf
-                order = np.lexsort((np.arange(len(d)), d))
-                order = order[np.isfinite(d[order])]
-                seen: list = []
-                for idx in order:
-                    lab = labels[idx]
-                    if lab not in seen:
-                        seen.append(lab)
-                        if len(seen) == top:
-                            break
-                for n in ns:
-                    hits[n] += int(labels[me] in seen[:n])
-        total = len(pdf)
-        return pd.DataFrame({"batch": [int(pdf["batch"].iloc[0])], **{f"acc_{n}": [hits[n] / total] for n in ns}})
+        accs = leave_one_out_accuracy(vecs, pdf["label"].to_numpy(), ns)
+        return pd.DataFrame({"batch": [int(pdf["batch"].iloc[0])], **{f"acc_{n}": [accs[n]] for n in ns}})
 
     return kernel
 
