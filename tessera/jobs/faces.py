@@ -20,6 +20,10 @@ def face_nearest_neighbors(spark: SparkSession, data_dir: str, split: str = "val
     return plans.nearest_neighbors(_emb(spark, data_dir), split, k)
 
 
+def approx_face_neighbors(spark: SparkSession, data_dir: str, split: str = "val", k: int = 5) -> DataFrame:
+    return plans.approx_nearest_neighbors(_emb(spark, data_dir), split, k)
+
+
 def face_label_ranking(spark: SparkSession, data_dir: str, split: str = "val", n: int = 5) -> DataFrame:
     return plans.label_ranking(_emb(spark, data_dir), split, n)
 

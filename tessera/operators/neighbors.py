@@ -137,6 +137,32 @@ def _blocked_pairs(rows: DataFrame, blocks: int):
     return queries.groupBy("_qb", "_cb"), cands.groupBy("_qb", "_cb")
 
 
+def k_nearest_between(queries: DataFrame, candidates: DataFrame, k: int, block_rows: int = 2048) -> DataFrame:
+    """Exact ``k`` nearest candidates (other ids) of each query row; both ``(id, label, embedding)``.
+
+    Returns ``query_id, neighbor_id, neighbor_label, distance`` unranked.
+    """
+    n = max(queries.count(), candidates.count())
+    blocks = block_count(n, block_rows)
+    every = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+    blk = F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int")
+    # Fresh column identities, since queries are often a subset of the candidates.
+    fresh = [F.col(c).alias(c) for c in ("id", "label", "embedding")]
+    q = queries.select(blk.alias("_qb"), every.alias("_cb"), *fresh)
+    c = candidates.select(every.alias("_qb"), blk.alias("_cb"), *fresh)
+    return q.groupBy("_qb", "_cb").cogroup(c.groupBy("_qb", "_cb")).applyInPandas(_top_rows(k), NEIGHBOR_SCHEMA)
+
+
+def rank_neighbors(partial: DataFrame, k: int) -> DataFrame:
+    """Merge per-block candidates into each query's ranked top ``k``."""
+    w = Window.partitionBy("query_id").orderBy("distance", "neighbor_id")
+    return (
+        partial.withColumn("rank", F.row_number().over(w))
+        .where(F.col("rank") <= k)
+        .select("query_id", F.col("rank").cast("int").alias("rank"), "neighbor_id", "neighbor_label", "distance")
+    )
+
+
 def k_nearest(rows: DataFrame, k: int = 5, block_rows: int = 2048, num_rows: int | None = None) -> DataFrame:
     """Exact ``k`` nearest other rows of every row of ``rows(id, label, embedding)``.
 

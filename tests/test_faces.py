@@ -141,3 +141,26 @@ def test_batch_metrics_match_brute_force(spark, data_root):
     assert got[max(got)].num_triplets <= 40
     assert all(got[b].num_triplets == 40 for b in got if b != max(got))
     assert F is not None
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1"])
+def test_approx_neighbors_within_allowed_error(spark, data_root, folder):
+    data_dir = os.path.join(data_root, folder)
+    exact = {}
+    for r in jobs.face_nearest_neighbors(spark, data_dir).collect():
+        exact.setdefault(r.query_id, []).append(r)
+    approx = {}
+    for r in jobs.approx_face_neighbors(spark, data_dir).collect():
+        approx.setdefault(r.query_id, []).append(r)
+    assert set(approx) == set(exact)
+    first_ok = recall = total = 0
+    for q, rows in exact.items():
+        got = sorted(approx[q], key=lambda r: r.rank)
+        assert len(got) == len(rows)
+        assert [r.rank for r in got] == list(range(1, len(got) + 1))
+        assert all(a.distance <= b.distance for a, b in zip(got, got[1:]))
+        first_ok += abs(got[0].distance - min(r.distance for r in rows)) <= 1e-9 * max(1.0, got[0].distance)
+        recall += len({r.neighbor_id for r in got} & {r.neighbor_id for r in rows})
+        total += len(rows)
+    assert first_ok >= 0.9 * len(exact)
+    assert recall >= 0.8 * total
