@@ -17,6 +17,8 @@ from pyspark.ml.feature import HashingTF, IndexToString, NGram, RegexTokenizer,
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tessera.operators.relational import spread
+
 # Code returned for NULL or empty text.
 NO_TEXT = "nan"
 
@@ -52,6 +54,7 @@ def fit_language_model(
 ) -> LanguageModel:
     """Learn per-language trigram profiles from ``docs(text, lang)``."""
     train = docs.where(F.col(text_col).isNotNull() & (F.length(text_col) > 0) & F.col(label_col).isNotNull())
+    train = spread(train.select(text_col, label_col)).cache()
     stages = [StringIndexer(inputCol=label_col, outputCol="_label", stringOrderType="alphabetAsc")]
     stages += _feature_stages(text_col, n, num_features)
     stages.append(
@@ -59,7 +62,9 @@ def fit_language_model(
                    rawPredictionCol="_raw", probabilityCol="_prob", modelType="multinomial",
                    smoothing=smoothing)
     )
-    return LanguageModel(Pipeline(stages=stages).fit(train.select(text_col, label_col)), text_col)
+    model = Pipeline(stages=stages).fit(train)
+    train.unpersist()
+    return LanguageModel(model, text_col)
 
 
 def detect_language(
@@ -69,7 +74,7 @@ def detect_language(
     indexer = model.model.stages[0]
     stages = model.model.stages[1:]
     tmp = "_text_for_lang"
-    scored = df.withColumn(tmp, F.coalesce(F.col(text_col), F.lit("")))
+    scored = spread(df).withColumn(tmp, F.coalesce(F.col(text_col), F.lit("")))
     for stage in stages[:-1]:
         stage = stage.copy()
         if stage.hasParam("inputCol") and stage.getInputCol() == model.text_col:

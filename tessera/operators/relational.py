@@ -70,3 +70,17 @@ def top_k_per_group(
     """
     w = Window.partitionBy(*group_cols).orderBy(*order)
     return df.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) <= k)
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin repartition a compute-heavy input that has too few partitions.
+
+    A small file is read as one split, which would run a heavy per-row step
+    (such as text tokenisation) in a single task. Inputs that already have
+    at least as many partitions as the cluster runs at once are left as
+    they are, so large inputs pay no extra shuffle.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
