@@ -13,5 +13,13 @@ Every function takes and returns DataFrames; the ``tessera.jobs`` modules bind
 them to a folder of Parquet tables as ``(spark, data_dir) -> DataFrame``.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
 __all__ = ["__version__"]
 __version__ = "0.1.0"
+
+# Functions that run on executors (pandas kernels, UDFs) are shipped by value,
+# so executors need only PySpark, NumPy and pandas, not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

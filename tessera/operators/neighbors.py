@@ -126,14 +126,20 @@ def block_count(num_rows: int, block_rows: int) -> int:
     return max(1, math.ceil(num_rows / max(1, block_rows)))
 
 
+def _fresh(cols=("id", "label", "embedding")):
+    return [F.col(c).alias(c) for c in cols]
+
+
 def _blocked_pairs(rows: DataFrame, blocks: int):
     """Group rows as (query block, candidate block) on both sides of a co-group."""
     base = rows.select("id", "label", "embedding").withColumn(
         "_blk", F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int")
     )
     every = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
-    queries = base.select(F.col("_blk").alias("_qb"), every.alias("_cb"), "id", "label", "embedding")
-    cands = base.select(every.alias("_qb"), F.col("_blk").alias("_cb"), "id", "label", "embedding")
+    # Both sides derive from the same rows: give each its own column identities,
+    # or the optimizer may resolve and prune one side's columns as the other's.
+    queries = base.select(F.col("_blk").alias("_qb"), every.alias("_cb"), *_fresh())
+    cands = base.select(every.alias("_qb"), F.col("_blk").alias("_cb"), *_fresh())
     return queries.groupBy("_qb", "_cb"), cands.groupBy("_qb", "_cb")
 
 
@@ -147,9 +153,8 @@ def k_nearest_between(queries: DataFrame, candidates: DataFrame, k: int, block_r
     every = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
     blk = F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int")
     # Fresh column identities, since queries are often a subset of the candidates.
-    fresh = [F.col(c).alias(c) for c in ("id", "label", "embedding")]
-    q = queries.select(blk.alias("_qb"), every.alias("_cb"), *fresh)
-    c = candidates.select(every.alias("_qb"), blk.alias("_cb"), *fresh)
+    q = queries.select(blk.alias("_qb"), every.alias("_cb"), *_fresh())
+    c = candidates.select(every.alias("_qb"), blk.alias("_cb"), *_fresh())
     return q.groupBy("_qb", "_cb").cogroup(c.groupBy("_qb", "_cb")).applyInPandas(_top_rows(k), NEIGHBOR_SCHEMA)
 
 

@@ -70,6 +70,9 @@ def test_blocked_search_equals_brute_force(spark):
     f32 = np.array([r.embedding for r in rows.orderBy("id").collect()], dtype=np.float64)
     dist = np.sqrt(((f32[:, None, :] - f32[None, :, :]) ** 2).sum(-1))
     for block_rows in (7, 1000):
+        # Counting needs no output column; the search must still see the vectors.
+        assert neighbors.k_nearest(rows, 4, block_rows).count() == 90 * 4
+        assert neighbors.label_ranking(rows, 3, block_rows).select("query_id").count() == 90
         got = neighbors.k_nearest(rows, 4, block_rows).collect()
         by_query = {}
         for r in got:
