@@ -96,8 +96,8 @@ def _fit(spark: SparkSession, data_dir: str, alpha: float = 1.0):
 
 def post_language_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Codes of the languages detected in training posts (only their text is scored)."""
-    train = read_table(spark, data_dir, "posts_train")
-    langs = plans.text_features(plans.tag_posts(train, train.limit(0), ["id", "text"]), language_model(spark, data_dir))
+    train = read_table(spark, data_dir, "posts_train").select("id", "text").distinct().withColumn("split", F.lit("train"))
+    langs = plans.text_features(train, language_model(spark, data_dir))
     return plans.language_codes(plans.fit_language_codes(langs), spark)
 
 
