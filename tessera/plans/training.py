@@ -245,36 +245,60 @@ def fit_projection(
     train_all = epoch_batches(emb, train_split, seed, range(epochs), batch_size)
     val_all = epoch_batches(emb, val_split, seed, range(epochs), batch_size)
     num_batches = train_all.select(F.max("batch")).first()[0]
-    for epoch in range(epochs):
-        step_logs = []
-        for b in range(0 if num_batches is None else num_batches + 1):
-            # One bounded batch per step: a single task, no shuffle.
-            step = _batch_kernel(params, n_hardest, margin, True)
-            row = (
-                train_all.where((F.col("epoch") == epoch) & (F.col("batch") == b))
-                .coalesce(1)
-                .mapInPandas(lambda it, step=step: (step(pdf) for pdf in [pd.concat(list(it))] if len(pdf)), STEP_SCHEMA)
-                .first()
-            )
-            if row is None:
-                continue
-            params = params.unflat(opt.step(params.flat(), np.asarray(row["grad"])))
-            step_logs.append((row["loss"], row["acc_1"], row["acc_5"]))
-        val_rows = (
+    batches = [] if num_batches is None else list(range(num_batches + 1))
+
+    def step_rows(epoch: int, b: int, p: Projection) -> DataFrame:
+        # One bounded batch per step: a single task, no shuffle.
+        step = _batch_kernel(p, n_hardest, margin, True)
+        return (
+            train_all.where((F.col("epoch") == epoch) & (F.col("batch") == b))
+            .coalesce(1)
+            .mapInPandas(lambda it, step=step: (step(pdf) for pdf in [pd.concat(list(it))] if len(pdf)), STEP_SCHEMA)
+            .withColumn("_kind", F.lit("train"))
+        )
+
+    def val_rows(epoch: int, p: Projection) -> DataFrame:
+        return (
             val_all.where(F.col("epoch") == epoch)
-            .groupBy("batch").applyInPandas(_batch_kernel(params, None, margin, False), STEP_SCHEMA)
-            .select("loss", "acc_1", "acc_5").collect()
+            .groupBy("batch").applyInPandas(_batch_kernel(p, None, margin, False), STEP_SCHEMA)
+            .withColumn("_kind", F.lit("val"))
         )
-        for split, logs in (("train", step_logs), ("val", [tuple(r) for r in val_rows])):
+
+    def finish(epoch: int, step_logs: list, scored: list) -> None:
+        nonlocal best, best_epoch, best_loss
+        val_logs = [(r["loss"], r["acc_1"], r["acc_5"]) for r in scored]
+        for split, logs in (("train", step_logs), ("val", val_logs)):
             if logs:
                 arr = np.asarray(logs, dtype=float)
                 history.append({"epoch": epoch, "split": split, "loss": float(arr[:, 0].mean()),
                                 "acc_1": float(arr[:, 1].mean()), "acc_5": float(arr[:, 2].mean()),
                                 "learning_rate": opt.lr, "num_batches": len(logs)})
-        val_loss = float(np.mean([r[0] for r in val_rows])) if val_rows else float("inf")
+        val_loss = float(np.mean([v[0] for v in val_logs])) if val_logs else float("inf")
         if val_loss < best_loss:
             best, best_epoch, best_loss = params.copy(), epoch, val_loss
         plateau.step(val_loss, opt)
+
+    # Validation of an epoch and the first step of the next use the same weights,
+    # so they run as one job.
+    pending: tuple[int, list] | None = None
+    for epoch in range(epochs):
+        step_logs: list = []
+        for i, b in enumerate(batches):
+            job = step_rows(epoch, b, params)
+            if i == 0 and pending is not None:
+                job = job.unionByName(val_rows(pending[0], params))
+            rows = job.collect()
+            if i == 0 and pending is not None:
+                finish(pending[0], pending[1], [r for r in rows if r["_kind"] == "val"])
+                pending = None
+            for row in (r for r in rows if r["_kind"] == "train"):
+                params = params.unflat(opt.step(params.flat(), np.asarray(row["grad"])))
+                step_logs.append((row["loss"], row["acc_1"], row["acc_5"]))
+        if pending is not None:
+            finish(pending[0], pending[1], val_rows(pending[0], params).collect())
+        pending = (epoch, step_logs)
+    if pending is not None:
+        finish(pending[0], pending[1], val_rows(pending[0], params).collect())
     return TrainingResult(best, best_epoch, best_loss, history)
 
 
