@@ -33,20 +33,18 @@ def write_bucketed(
 ) -> str:
     """Replace ``table`` with ``df`` as Parquet hash-bucketed on ``key``.
 
-    Rows are first hash-partitioned on the bucket key into a multiple of
-    ``buckets`` partitions. Spark's bucket id is the same hash modulo the
-    bucket count, so every write task holds rows of exactly one bucket and
-    writes one file per partition value, while the number of write tasks
-    still follows the cluster's parallelism. Re-running replaces the table;
-    it never appends.
+    Rows are first hash-partitioned on the bucket key. Spark's bucket id is
+    the same hash modulo the bucket count, so a write task holds rows of
+    few buckets and writes few files; adaptive execution sizes the number of
+    write tasks from the measured data, so a small table is written by a
+    few tasks and a large one by many. Re-running replaces the table; it
+    never appends.
     """
     spark = df.sparkSession
     ensure_database(spark, database)
     name = qualified(database, table)
     parts = [partition_by] if isinstance(partition_by, str) else list(partition_by or [])
-    parallelism = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    tasks = buckets * max(1, -(-parallelism // buckets))
-    clustered = df.repartition(tasks, F.col(key))
+    clustered = df.repartition(F.col(key))
     writer = clustered.write.mode("overwrite").format("parquet").bucketBy(buckets, key).sortBy(key)
     if parts:
         writer = writer.partitionBy(*parts)
