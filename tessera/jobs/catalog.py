@@ -156,3 +156,7 @@ def director_collaborations_by_title(
 
 def all_director_collaborations(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
     return plans.all_director_collaborations(load_catalog(spark, data_dir, database))
+
+
+def genre_rating_distribution(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
+    return plans.genre_rating_distribution(load_catalog(spark, data_dir, database))

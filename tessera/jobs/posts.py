@@ -116,3 +116,10 @@ def predict_post_views(spark: SparkSession, data_dir: str, alpha: float = 1.0) -
     _, encoded, _, model = _fit(spark, data_dir, alpha)
     test = encoded.where(F.col("split") == "test")
     return model.transform(test).select("id", F.col("prediction").alias("views"))
+
+
+def channel_weekly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Posts per channel and week, with the mean log views of the week's training posts."""
+    train, test = _posts(spark, data_dir)
+    keys = plans.tag_posts(train, test, ["id", "channel_id", "date"])
+    return plans.weekly_activity(keys, plans.training_targets(train))

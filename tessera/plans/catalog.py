@@ -320,6 +320,20 @@ def all_genre_summaries(cat: FilmCatalog) -> DataFrame:
     )
 
 
+def genre_rating_distribution(cat: FilmCatalog) -> DataFrame:
+    """Per genre and whole-number rating band, the title rows in it.
+
+    Each title row of a genre is joined to its rating rows (left join); the
+    band is ``floor(averageRating)`` (10.0 is band 10), and rows without a
+    usable rating fall in a NULL band, so the bands of a genre add up to its
+    joined row count.
+    """
+    joined = cat.title_basics.join(cat.title_ratings.select("tconst", "averageRating"), "tconst", "left")
+    return joined.groupBy("genre", F.floor("averageRating").cast("int").alias("rating_band")).agg(
+        F.count(F.lit(1)).alias("num_films")
+    )
+
+
 # ---------------------------------------------------------------------------
 # People and collaborations
 # ---------------------------------------------------------------------------

@@ -97,6 +97,19 @@ def daily_post_counts(posts: DataFrame) -> DataFrame:
     return posts.groupBy("channel_id", post_day().alias("day")).agg(F.count(F.lit(1)).alias("num_posts"))
 
 
+def weekly_activity(posts: DataFrame, targets: DataFrame) -> DataFrame:
+    """Per channel and week (Monday start): posts of both splits and mean log views of training posts.
+
+    Input: ``posts(id, split, channel_id, date)`` and ``targets(id, transformed_views)``.
+    """
+    week = F.date_trunc("week", F.col("date")).cast("date")
+    joined = posts.join(targets.select("id", F.lit("train").alias("split"), "transformed_views"), ["id", "split"], "left")
+    return joined.groupBy("channel_id", week.alias("week")).agg(
+        F.count(F.lit(1)).alias("num_posts"),
+        F.avg("transformed_views").alias("mean_log_views"),
+    )
+
+
 def channel_features(posts: DataFrame, channels: DataFrame) -> DataFrame:
     """Attach channel metadata and the users' activity ratio; anything missing is 0.
 

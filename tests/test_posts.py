@@ -20,6 +20,7 @@ SQL_BACKED = [
     "post_training_targets",
     "duplicate_post_report",
     "posts_without_channel",
+    "channel_weekly_activity",
 ]
 
 
