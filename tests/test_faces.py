@@ -4,7 +4,6 @@ import os
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from tessera.jobs import faces as jobs
 from tessera.operators import neighbors
@@ -143,7 +142,6 @@ def test_batch_metrics_match_brute_force(spark, data_root):
         assert got[batch].num_triplets == len(v) // 3
     assert got[max(got)].num_triplets <= 40
     assert all(got[b].num_triplets == 40 for b in got if b != max(got))
-    assert F is not None
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "sf0.1"])
