@@ -61,7 +61,7 @@ class FilmCatalog:
     title_akas: DataFrame
     title_principals: DataFrame
     # All title keys of the raw title dump, including titles whose genre list
-    # is NULL (they have no title_basics row); used by reference checks.
+    # is NULL (they have no title_basics row); used by the dangling-reference checks.
     title_keys: DataFrame | None = None
 
     def table(self, name: str) -> DataFrame:

@@ -14,9 +14,10 @@ double-counting posts.
   replaces the result table with the current counts (channels x days rows).
 * History features: a late post changes the features of every later post
   of its channel, so each micro-batch appends its new posts to a history
-  table and recomputes the features of just the channel buckets it touched,
-  overwriting those bucket partitions of the result. Replaying a batch
-  after a failure rewrites the same partitions with the same rows.
+  table partitioned by channel bucket, reads back only the buckets it
+  touched, and recomputes their features, overwriting those bucket
+  partitions of the result. Replaying a batch after a failure rewrites the
+  same partitions with the same rows.
 """
 
 from __future__ import annotations
@@ -83,10 +84,14 @@ def start_history_features(
     def update(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         fresh = batch.withColumn("bucket", _bucket(buckets))
-        fresh.write.mode("overwrite").parquet(os.path.join(history_path, f"batch_id={batch_id}"))
-        touched = fresh.select("bucket").distinct()
-        history = spark.read.parquet(history_path).drop("batch_id")
-        affected = history.join(touched, "bucket", "left_semi")
+        # History is laid out as batch_id=<n>/bucket=<b>, so reading a few buckets prunes the rest.
+        written = os.path.join(history_path, f"batch_id={batch_id}")
+        fresh.write.mode("overwrite").partitionBy("bucket").parquet(written)
+        # Read back what was written rather than re-running the stateful batch; at most ``buckets`` integers.
+        touched = [r["bucket"] for r in spark.read.parquet(written).select("bucket").distinct().collect()]
+        if not touched:
+            return
+        affected = spark.read.parquet(history_path).where(F.col("bucket").isin(touched)).drop("batch_id")
         features = plans.history_features(affected.drop("bucket")).withColumn("bucket", _bucket(buckets))
         (
             features.write.mode("overwrite")
