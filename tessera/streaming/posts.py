@@ -88,7 +88,8 @@ def start_history_features(
         written = os.path.join(history_path, f"batch_id={batch_id}")
         fresh.write.mode("overwrite").partitionBy("bucket").parquet(written)
         # Read back what was written rather than re-running the stateful batch; at most ``buckets`` integers.
-        touched = [r["bucket"] for r in spark.read.parquet(written).select("bucket").distinct().collect()]
+        back = spark.read.schema(fresh.schema).parquet(written)
+        touched = [r["bucket"] for r in back.select("bucket").distinct().collect()]
         if not touched:
             return
         affected = spark.read.parquet(history_path).where(F.col("bucket").isin(touched)).drop("batch_id")
