@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, NGram, RegexTokenizer, StringIndexer
+from pyspark.ml.feature import HashingTF, IndexToString, NGram, SQLTransformer, StringIndexer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -38,7 +38,7 @@ class LanguageModel:
 def _feature_stages(text_col: str, n: int, num_features: int) -> list:
     return [
         # Every character becomes a token (white space included), lower-cased.
-        RegexTokenizer(inputCol=text_col, outputCol="_chars", pattern="", gaps=True, toLowercase=True),
+        SQLTransformer(statement=f"SELECT *, split(lower(`{text_col}`), '') AS _chars FROM __THIS__"),
         NGram(n=n, inputCol="_chars", outputCol="_grams"),
         HashingTF(inputCol="_grams", outputCol="_features", numFeatures=num_features),
     ]
@@ -75,10 +75,9 @@ def detect_language(
     stages = model.model.stages[1:]
     tmp = "_text_for_lang"
     scored = spread(df).withColumn(tmp, F.coalesce(F.col(text_col), F.lit("")))
-    for stage in stages[:-1]:
-        stage = stage.copy()
-        if stage.hasParam("inputCol") and stage.getInputCol() == model.text_col:
-            stage = stage.setInputCol(tmp)
+    # The same character tokens as the fitted pipeline's first stage, on NULL-free text.
+    scored = scored.withColumn("_chars", F.split(F.lower(F.col(tmp)), ""))
+    for stage in stages[1:-1]:
         scored = stage.transform(scored)
     scored = stages[-1].transform(scored)
     scored = IndexToString(inputCol="_pred", outputCol="_lang", labels=indexer.labels).transform(scored)
