@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.plans import faces
-from tessera.session import durable
+from tessera.session import durable, scratch_path
 
 
 @dataclass
@@ -212,7 +212,13 @@ def epoch_batches(embeddings: DataFrame, split: str, seed: int, epochs, batch_si
                               F.col("embedding").alias(f"{role}_vec")),
             f"{role}_id",
         )
-    return durable(t.repartition("epoch", "batch"))
+    # Written once, partitioned by epoch and sorted by batch: a step reads one epoch's files
+    # and skips row groups of other batches.
+    path = scratch_path(embeddings.sparkSession, f"triplets-{split}")
+    t.repartition("epoch", "batch").sortWithinPartitions("epoch", "batch", "anchor_id").write.partitionBy(
+        "epoch"
+    ).parquet(path)
+    return embeddings.sparkSession.read.parquet(path)
 
 
 @dataclass
