@@ -32,6 +32,7 @@ def test_matches_reference_sql(spark, data_root, name, folder):
 
 
 def _posts(spark):
+    # Posts, texts and channels below are made up for the test.
     t = dt.datetime
     train = spark.createDataFrame(
         [
