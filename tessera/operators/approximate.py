@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.operators import neighbors
+from tessera.session import durable
 
 
 def approx_k_nearest(
@@ -51,7 +52,8 @@ def approx_k_nearest(
         d = ((x[:, None, :] - centres[None, :, :]) ** 2).sum(-1)
         return pd.Series(list(np.argsort(d, axis=1, kind="stable")[:, :probes].astype(np.int32)))
 
-    placed = rows.withColumn("_cells", nearest_cells("embedding")).withColumn("cell", F.col("_cells")[0])
+    # Read by four branches below; materialise the probe cells once.
+    placed = durable(rows.withColumn("_cells", nearest_cells("embedding")).withColumn("cell", F.col("_cells")[0]))
     sizes = placed.groupBy("cell").agg(F.count(F.lit(1)).alias("_size")).select(
         "cell", F.greatest(F.lit(1), F.ceil(F.col("_size") / F.lit(block_rows))).cast("int").alias("_subs")
     )
