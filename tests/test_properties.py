@@ -47,3 +47,13 @@ def test_history_of_a_hot_channel_matches_brute_force(spark):
     assert (merged["days_since_first_post"] == merged["days"]).all()
     assert (merged["post_row_number_over_day"] == merged["in_day"]).all()
     assert np.allclose(merged["avg_num_posts_per_day"], merged["rate"])
+
+
+def test_spread_only_widens_narrow_inputs(spark):
+    from tessera.operators.relational import spread
+
+    narrow = spark.range(100).coalesce(1)
+    assert spread(narrow, 4).rdd.getNumPartitions() == 4
+    wide = spark.range(100).repartition(6)
+    assert spread(wide, 4) is wide
+    assert sorted(r.id for r in spread(narrow, 4).collect()) == list(range(100))
