@@ -152,41 +152,54 @@ def rating_cast_rejects(raw_ratings: DataFrame) -> DataFrame:
 def dangling_references(cat: FilmCatalog) -> DataFrame:
     """Count curated rows that point at titles or people missing from the dumps.
 
-    One row per checked reference (seven), zero counts included. Each check is
-    an anti join, so no side is collected; Spark shuffles both on the key or
-    broadcasts a side that is small at run time.
+    One row per checked reference (seven), zero counts included. All
+    references are stacked into one table and checked with two anti joins
+    (against title keys and against people), then counted in one
+    aggregation, so each key set is shuffled once however many columns
+    refer to it.
     """
-    titles = (cat.title_keys if cat.title_keys is not None else cat.title_basics.select("tconst"))
+    titles = cat.title_keys if cat.title_keys is not None else cat.title_basics.select("tconst")
     titles = titles.select(F.col("tconst").alias("_key")).distinct()
     people = cat.name_basics.select(F.col("nconst").alias("_key")).distinct()
     checks = [
-        ("title_ratings", "tconst", titles),
-        ("title_crew", "tconst", titles),
-        ("title_akas", "titleId", titles),
-        ("title_principals", "tconst", titles),
-        ("title_crew", "director", people),
-        ("title_crew", "writer", people),
-        ("title_principals", "nconst", people),
+        ("title_ratings", "tconst", "title"),
+        ("title_crew", "tconst", "title"),
+        ("title_akas", "titleId", "title"),
+        ("title_principals", "tconst", "title"),
+        ("title_crew", "director", "person"),
+        ("title_crew", "writer", "person"),
+        ("title_principals", "nconst", "person"),
     ]
-    parts = []
-    for relation, column, target in checks:
-        values = cat.table(relation).select(F.col(column).alias("_key")).where(F.col("_key").isNotNull())
-        missing = values.join(target, "_key", "left_anti")
-        parts.append(
-            missing.agg(
-                F.count(F.lit(1)).alias("num_rows"),
-                F.countDistinct("_key").alias("num_keys"),
-            ).select(
-                F.lit(relation).alias("relation"),
-                F.lit(column).alias("column_name"),
-                "num_rows",
-                "num_keys",
+
+    def refs(target: str) -> DataFrame:
+        parts = [
+            cat.table(relation).select(
+                F.lit(relation).alias("relation"), F.lit(column).alias("column_name"), F.col(column).alias("_key")
             )
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+            for relation, column, kind in checks
+            if kind == target
+        ]
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return out.where(F.col("_key").isNotNull())
+
+    missing = refs("title").join(titles, "_key", "left_anti").unionByName(
+        refs("person").join(people, "_key", "left_anti")
+    )
+    counts = missing.groupBy("relation", "column_name").agg(
+        F.count(F.lit(1)).alias("num_rows"), F.countDistinct("_key").alias("num_keys")
+    )
+    # The seven checks as a small fixed table, so references with nothing missing report zeros.
+    listed = cat.title_basics.sparkSession.createDataFrame(
+        [(r, c) for r, c, _ in checks], "relation string, column_name string"
+    )
+    return listed.join(counts, ["relation", "column_name"], "left").select(
+        "relation",
+        "column_name",
+        F.coalesce("num_rows", F.lit(0)).cast("long").alias("num_rows"),
+        F.coalesce("num_keys", F.lit(0)).cast("long").alias("num_keys"),
+    )
 
 
 # ---------------------------------------------------------------------------
