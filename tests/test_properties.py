@@ -57,3 +57,37 @@ def test_spread_only_widens_narrow_inputs(spark):
     wide = spark.range(100).repartition(6)
     assert spread(wide, 4) is wide
     assert sorted(r.id for r in spread(narrow, 4).collect()) == list(range(100))
+
+
+def test_rating_parser_matches_decimal_rounding(spark):
+    from decimal import ROUND_HALF_UP, Decimal, InvalidOperation
+
+    from tessera.functions.columns import parse_decimal, parse_int
+
+    rng = np.random.default_rng(4)
+    samples = ["10.0", " 7.25 ", "\t3\t", "7,5", "n/a", "", "1e1", "-", "12k", "99.96", "+4.45", ".5", "5."]
+    for _ in range(300):
+        whole = str(int(rng.integers(0, 120)))
+        frac = "".join(str(d) for d in rng.integers(0, 10, int(rng.integers(0, 4))))
+        samples.append(whole + ("." + frac if frac or rng.random() < 0.2 else ""))
+    df = spark.createDataFrame([(s,) for s in samples], "s string")
+    got = {r.s: (r.d, r.i) for r in df.select("s", parse_decimal("s").alias("d"), parse_int("s").alias("i")).collect()}
+
+    def expect_decimal(text):
+        t = text.strip()
+        if not t or not all(ch.isdigit() or ch in "+-." for ch in t) or t in {"+", "-", "."}:
+            return None
+        try:
+            value = Decimal(t).quantize(Decimal("0.1"), rounding=ROUND_HALF_UP)
+        except InvalidOperation:
+            return None
+        return value if abs(value) < 100 else None
+
+    def expect_int(text):
+        t = text.strip()
+        body = t[1:] if t[:1] in "+-" else t
+        return int(t) if body.isdigit() else None
+
+    for text, (d, i) in got.items():
+        assert d == expect_decimal(text), text
+        assert i == expect_int(text), text
