@@ -136,3 +136,14 @@ def test_predictions_cover_every_test_post(spark, data_root):
     _, rows = sql_rows(data_dir, "SELECT count(DISTINCT id) FROM posts_test")
     assert pred.count() == rows[0][0] == pred.select("id").distinct().count()
     assert pred.where(F.col("views").isNull()).count() == 0
+
+
+def test_feature_table_laws_on_odd_rows(spark, data_root):
+    data_dir = os.path.join(data_root, "odd")
+    table = jobs.post_feature_table(spark, data_dir)
+    _, rows = sql_rows(data_dir, """
+        SELECT (SELECT count(DISTINCT id) FROM posts_train) + (SELECT count(DISTINCT id) FROM posts_test)""")
+    assert table.count() == rows[0][0] == table.select("id", "split").distinct().count()
+    assert table.where((F.col("split") == "test") & F.col("transformed_views").isNotNull()).count() == 0
+    nulls = table.select([F.count_if(F.col(c).isNull()).alias(c) for c in plans.FEATURES]).first()
+    assert all(v == 0 for v in nulls)
