@@ -5,13 +5,22 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tessera.llm.jaccard_join import jaccard_components
+from tessera.llm.mixing import mix_sources
+from tessera.llm.near_vectors import near_vectors
 from tessera.llm.packing import pack_examples
+from tessera.llm.quality import fit_votes, judge, measure
+from tessera.llm.secrets import scan_secrets
+from tessera.llm.sharding import assign_shards
 from tessera.llm.token_files import read_token_files, write_token_files
-from tessera.session import scratch_path
+from tessera.llm.toxicity import fit_chain
+from tessera.session import durable, scratch_path
 from tessera.sources.tables import read_table
 
 END_ID = 2
+SHARDS = 24
 
 
 def _tokenizer(name: str) -> str:
@@ -28,3 +37,51 @@ def write_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     path = scratch_path(spark, "token-ids")
     write_token_files(read_table(spark, data_dir, "documents"), path, _tokenizer("byte_bpe_50k.json"), END_ID)
     return read_token_files(spark, path)
+
+
+def join_similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Components of documents that share nine tenths of their three-word shingles."""
+    return jaccard_components(read_table(spark, data_dir, "documents"), words=3, percent=90)
+
+
+def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's probability of being poor and of being toxic, and whether the latter is likely."""
+    docs = read_table(spark, data_dir, "documents")
+    labels = read_table(spark, data_dir, "labels").select("doc_id", (1 - F.col("quality")).alias("poor"), "toxic")
+    chain = fit_chain(docs.select("doc_id", "text").join(labels, "doc_id"), ["poor", "toxic"])
+    return chain.score(docs).withColumn("is_toxic", F.col("toxic") >= 0.5)
+
+
+def mix_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document a mix with weights 1, 2, 3 by source takes."""
+    mixed = mix_sources(read_table(spark, data_dir, "documents"))
+    return mixed.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
+
+
+def link_near_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Near-duplicate vectors within each label."""
+    return near_vectors(read_table(spark, data_dir, "embeddings"))
+
+
+def find_secrets_in_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Open and encoded secrets of every document."""
+    return scan_secrets(read_table(spark, data_dir, "documents"))
+
+
+def judge_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality measures of every document and the verdict of the weighted rules."""
+    # Written once: the votes of all documents are read before the first verdict.
+    measured = durable(measure(read_table(spark, data_dir, "documents").select("doc_id", "text")).drop("text"))
+    return judge(measured, fit_votes(measured))
+
+
+def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's shard and place there, with equal numbers of rows per shard."""
+    text = F.coalesce("text", F.lit(""))
+    docs = read_table(spark, data_dir, "documents").select(
+        "doc_id", (F.octet_length(text) + 8).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32")
+    )
+    placed = assign_shards(docs, "doc_id", SHARDS, also=("size", "text_crc32"))
+    return placed.select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    )
