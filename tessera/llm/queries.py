@@ -12,6 +12,7 @@ from tessera.llm.mixing import mix_sources
 from tessera.llm.near_vectors import near_vectors
 from tessera.llm.packing import pack_examples
 from tessera.llm.quality import fit_votes, judge, measure
+from tessera.llm.repeated_passages import remove_repeated_passages
 from tessera.llm.secrets import scan_secrets
 from tessera.llm.sharding import assign_shards
 from tessera.llm.token_files import read_token_files, write_token_files
@@ -85,3 +86,8 @@ def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return placed.select(
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
     )
+
+
+def remove_passages_found_elsewhere(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the passages of 200 bytes that occur more than once."""
+    return remove_repeated_passages(read_table(spark, data_dir, "documents"))
