@@ -99,7 +99,10 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
     covered = F.coalesce(F.aggregate(added, F.lit(0), lambda a, b: a + b), F.lit(0))
     counted = counted.withColumn("n_repeat_words", covered).drop("_twice")
     own = [c for c in docs.columns if c not in MEASURES]
-    return counted.select(*own, *(F.col(m).cast("long").alias(m) for m in MEASURES))
+    # Taken out of a list of one, the measures are computed once: a filter on them is not moved
+    # below, where it would work them out again for each use.
+    measures = F.struct(*(F.col(m).cast("long").alias(m) for m in MEASURES))
+    return counted.select(*own, F.inline(F.array(measures)))
 
 
 @dataclass(frozen=True)
