@@ -32,7 +32,7 @@ _ANCHOR = 32
 _BYTE_CODES = np.random.default_rng(73).integers(1, 1 << 63, 256, dtype=np.uint64)
 _PLACE_BITS = _U(28)
 #: Bytes of segments that one transform covers; a single anchor's segments stay together.
-TRANSFORM_BYTES = 6_000_000
+TRANSFORM_BYTES = 1_000_000
 
 
 def anchored_segments(texts: list[str | None], length: int) -> dict[str, np.ndarray]:
