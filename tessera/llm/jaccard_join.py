@@ -7,8 +7,8 @@ once per group. Pairs of groups that can still be similar are expanded to
 their members, whose texts are then compared.
 
 Only components are wanted, which saves most pairs of a large family of near
-copies: the first pass compares each class with one centre per prefix shingle,
-the second one only classes that are still apart.
+copies: the first pass compares each class with one likely neighbour, the second
+one only classes that are still apart.
 """
 
 from __future__ import annotations
@@ -176,7 +176,9 @@ def jaccard_components(
     needed = durable(texts.join(chosen, same).select("class", "text"))
 
     sketches = classes.select("class", "size", *_SKETCH)
-    links = durable(_verified(_possible(first_pairs, sketches, percent), needed, words, percent))
+    # One likely neighbour per class ties most families together; the second pass finds the other links.
+    likely = _possible(first_pairs, sketches, percent).groupBy("a").agg(F.min("b").alias("b"))
+    links = durable(_verified(likely, needed, words, percent))
     roots = component_roots(links)
 
     # Whatever is similar and still apart shares a prefix shingle, or is in one group.
