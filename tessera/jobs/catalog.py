@@ -10,6 +10,7 @@ shuffle-free bucket joins afterwards).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.plans import catalog as plans
@@ -36,6 +37,8 @@ def load_catalog(spark: SparkSession, data_dir: str, database: str | None = None
     if database is None:
         return plans.curate_catalog(raw_catalog(spark, data_dir))
     tables = {t: spark.table(qualified(database, t)) for t in plans.CURATED_TABLES}
+    # Partition folders cannot tell an empty genre from none. A genre is never NULL, so NULL is the empty one.
+    tables["title_basics"] = tables["title_basics"].withColumn("genre", F.coalesce("genre", F.lit("")))
     keys = read_table(spark, data_dir, "title_basics_raw").select("tconst")
     return plans.FilmCatalog(**tables, title_keys=keys)
 

@@ -176,7 +176,9 @@ def k_nearest(rows: DataFrame, k: int = 5, block_rows: int = 2048, num_rows: int
     """
     n = rows.count() if num_rows is None else num_rows
     if n == 0:
-        return rows.sparkSession.createDataFrame([], NEIGHBOR_SCHEMA).withColumn("rank", F.lit(1))
+        return rows.sparkSession.createDataFrame([], NEIGHBOR_SCHEMA).select(
+            "query_id", F.lit(1).alias("rank"), "neighbor_id", "neighbor_label", "distance"
+        )
     q, c = _blocked_pairs(rows, block_count(n, block_rows))
     partial = q.cogroup(c).applyInPandas(_top_rows(k), NEIGHBOR_SCHEMA)
     w = Window.partitionBy("query_id").orderBy("distance", "neighbor_id")

@@ -31,8 +31,10 @@ def file_name(origin: str | Column = "origin") -> Column:
 
 def decodes(image: str = "image") -> Column:
     """True when the struct describes a readable image whose data has the right length."""
-    h, w, n = F.col(f"{image}.height"), F.col(f"{image}.width"), F.col(f"{image}.nChannels")
-    return (h > 0) & (w > 0) & (n > 0) & (F.length(F.col(f"{image}.data")) == h * w * n)
+    # Wide numbers, so that a header with huge sides is just another wrong length.
+    h, w, n = (F.col(f"{image}.{side}").cast("decimal(12,0)") for side in ("height", "width", "nChannels"))
+    fits = (h > 0) & (w > 0) & (n > 0) & (F.length(F.col(f"{image}.data")) == h * w * n)
+    return F.coalesce(fits, F.lit(False))
 
 
 @F.pandas_udf(T.ArrayType(T.FloatType()))

@@ -22,9 +22,13 @@ def test_build_film_catalog_counts_and_replaces(spark, data_root):
 
 
 def test_stored_tables_answer_like_raw(spark, data_root):
-    data_dir = os.path.join(data_root, "sf0.001")
+    data_dir = os.path.join(data_root, "sf0.01")
     jobs.build_film_catalog(spark, data_dir, database="cat_same")
-    for name in ["genre_summary", "person_credit_stats", "all_director_collaborations", "catalog_dangling_references"]:
+    stored, curated = (jobs.load_catalog(spark, data_dir, database=d).title_basics for d in ("cat_same", None))
+    columns = sorted(curated.columns)
+    assert curated.where("genre = ''").count() > 0
+    assert stored.select(columns).exceptAll(curated.select(columns)).count() == 0
+    for name in ["genre_summary", "all_genre_summaries", "person_credit_stats", "all_director_collaborations", "catalog_dangling_references"]:
         stored = sorted(map(tuple, getattr(jobs, name)(spark, data_dir, database="cat_same").collect()), key=str)
         raw = sorted(map(tuple, getattr(jobs, name)(spark, data_dir).collect()), key=str)
         assert stored == raw, name
@@ -40,6 +44,6 @@ def test_bucket_join_needs_no_shuffle_and_prunes_partitions(spark, data_root):
         plan = joined._jdf.queryExecution().executedPlan().toString()
         assert "SortMergeJoin" in plan
         assert "Exchange" not in plan
-        assert "PartitionFilters: [isnotnull(genre" in plan
+        assert "PartitionFilters: [(coalesce(genre" in plan
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

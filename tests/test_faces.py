@@ -51,10 +51,10 @@ def test_label_ranking_worked_example(spark):
 
 def test_top_n_accuracy_golden_value(spark):
     df = spark.createDataFrame(
-        [(1, [1, 0, 3]), (0, [3, 4, 0]), (2, [0, 2, 3]), (2, [3, 4, 2])], "label bigint, preds array<bigint>"
+        [(7, [7, 5]), (5, [6, 7, 5]), (6, [8, 6, 7]), (8, []), (9, [9])], "label bigint, preds array<bigint>"
     )
     acc = {r.n: r.accuracy for r in neighbors.top_n_accuracy(df, (1, 2, 3)).collect()}
-    assert acc == {1: 0.25, 2: 0.5, 3: 1.0}
+    assert acc == {1: 0.4, 2: 0.6, 3: 0.8}
 
 
 def test_blocked_search_equals_brute_force(spark):

@@ -61,3 +61,10 @@ def test_embeddings_one_per_decoded_image(spark, data_root):
     assert all(len(r.embedding) == 16 for r in rows)
     again = {r.image: list(r.embedding) for r in jobs.embed_face_images(spark, data_dir, width=16).repartition(3).collect()}
     assert all(again[r.image] == list(r.embedding) for r in rows)
+
+
+def test_huge_header_and_missing_data_are_corrupt(spark):
+    rows = [("a/1.jpg", (50_000, 50_000, b"xyz")), ("a/2.jpg", (1, 1, None)), ("a/3.jpg", (1, 1, b"xyz"))]
+    images = [(o, (o, h, w, 3, 16, data)) for o, (h, w, data) in rows]
+    pixels = spark.createDataFrame(images, SCHEMAS["face_pixels"])
+    assert [r[0] for r in pixels.select(plans.decodes("image")).collect()] == [False, False, True]
