@@ -130,19 +130,10 @@ def _verified(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> D
     return both.mapInArrow(verify, "a long, b long")
 
 
-def jaccard_components(
-    docs: DataFrame, key: str = "doc_id", text: str = "text", words: int = 5, percent: int = 80
-) -> DataFrame:
-    """Components of documents linked by a Jaccard similarity of at least ``percent`` / 100.
+def _rooted(docs: DataFrame, key: str, text: str, words: int, percent: int) -> DataFrame:
+    """Per row of ``docs``: ``key``, ``text_hash``, ``size`` of its set, and ``root``, which names its component.
 
-    One row per row of ``docs``: the key, ``n_shingles`` (size of its set of
-    ``words``-word shingles) and ``component_id`` (the smallest key reachable by
-    links, itself included). No link between different texts is lost: whether
-    two documents end in one component is exact.
-
-    Null texts and texts without words have an empty set and link with nothing.
-    Equal rows link with each other. Null keys never name a component that has
-    other keys. Other columns are ignored.
+    The root is null where the set is empty.
     """
     texts = docs.select(F.col(key).alias("key"), F.xxhash64(text).alias("text_hash"), F.col(text).alias("text"))
     common = _common_shingles(texts.select("text"), words)
@@ -199,11 +190,28 @@ def jaccard_components(
     links = durable(links.union(_verified(second_pairs, needed, words, percent)))
 
     roots = component_roots(links)
-    rooted = (
-        described.select("key", "size", "class")
+    return (
+        described.select("key", "text_hash", "size", "class")
         .join(roots.withColumnRenamed("node", "class"), "class", "left")
-        .withColumn("root", F.coalesce("root", "class"))
+        .select("key", "text_hash", "size", F.coalesce("root", "class").alias("root"))
     )
+
+
+def jaccard_components(
+    docs: DataFrame, key: str = "doc_id", text: str = "text", words: int = 5, percent: int = 80
+) -> DataFrame:
+    """Components of documents linked by a Jaccard similarity of at least ``percent`` / 100.
+
+    One row per row of ``docs``: the key, ``n_shingles`` (size of its set of
+    ``words``-word shingles) and ``component_id`` (the smallest key reachable by
+    links, itself included). No link between different texts is lost: whether
+    two documents end in one component is exact.
+
+    Null texts and texts without words have an empty set and link with nothing.
+    Equal rows link with each other. Null keys never name a component that has
+    other keys. Other columns are ignored.
+    """
+    rooted = _rooted(docs, key, text, words, percent)
     least = rooted.where("root is not null").groupBy("root").agg(F.min("key").alias("least"))
     return rooted.join(least, "root", "left").select(
         F.col("key").alias(key), F.col("size").alias("n_shingles"), F.coalesce("least", "key").alias("component_id")
@@ -228,11 +236,15 @@ def _possible(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
 def unique_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", words: int = 5, percent: int = 80) -> DataFrame:
     """One document of each component, the one with the smallest key, with its own columns.
 
-    Documents without words all stay. Of rows that agree in key and text, one stays.
+    Documents without words all stay. Of rows that agree in key and text, one
+    stays; rows that share a key but not their text are told apart. A null key
+    is the largest.
     """
-    found = jaccard_components(docs, key, text, words, percent)
-    gone = found.where((F.col("n_shingles") > 0) & ~F.col(key).eqNullSafe(F.col("component_id"))).select(F.col(key).alias("_gone"))
-    left = docs.join(gone.distinct(), F.col(key) == F.col("_gone"), "left_anti")
+    rooted = _rooted(docs, key, text, words, percent).where("root is not null")
+    first = F.min(F.struct(F.col("key").isNull(), "key", "text_hash")).alias("first")
+    chosen = rooted.groupBy("root").agg(first).select(F.col("first.key").alias("_key"), F.col("first.text_hash").alias("_chosen"))
     has_words = F.length(F.translate(F.coalesce(F.col(text), F.lit("")), " \t\n\x0b\x0c\r", "")) > 0
-    repeated = left.where(has_words).dropDuplicates([key])
-    return repeated.unionByName(left.where(~has_words))
+    hashed = docs.where(has_words).withColumn("_hash", F.xxhash64(text))
+    same = (F.col("_hash") == F.col("_chosen")) & F.col(key).eqNullSafe(F.col("_key"))
+    kept = hashed.join(chosen, same, "left_semi").dropDuplicates([key, "_hash"]).drop("_hash")
+    return kept.unionByName(docs.where(~has_words))

@@ -69,3 +69,10 @@ def test_unique_documents(spark):
     assert out.columns == docs.columns
     assert sorted(r.doc_id for r in out.collect()) == [1, 2, 5, 6]
     assert unique_documents(docs.limit(0)).count() == 0
+
+
+def test_unique_documents_tells_rows_of_one_key_apart(spark):
+    rows = [(7, "one text of its own here"), (7, "quite another text under this key"), (None, "no key but words to keep"), (None, "also without any key at all")]
+    rows += [(None, "one text of its own here"), (9, "quite another text under this key")]
+    out = unique_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(str, out)) == sorted(map(str, spark.createDataFrame(rows[:4], "doc_id long, text string").collect()))
