@@ -19,6 +19,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tessera.session import durable
+
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 SYMBOLS = "#*$%&|<>"
 CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZÀÁÂÃÄÅÆÇÈÉÊËÌÍÎÏÑÒÓÔÕÖØÙÚÛÜÝ"
@@ -189,5 +191,7 @@ def judge(measured: DataFrame, model: VoteModel, rules: tuple[Rule, ...] = RULES
 
 def good_documents(docs: DataFrame, text: str = "text") -> DataFrame:
     """The documents that the rules keep, with their own columns."""
-    measured = measure(docs.withColumn("_all", F.struct(*docs.columns)).select("_all", F.col(text).alias("_text")), "_text")
+    # Written once: the votes of all documents are read before the first verdict.
+    whole = docs.select(F.struct(*docs.columns).alias("_all"), F.col(text).alias("_text"))
+    measured = durable(measure(whole, "_text").drop("_text"))
     return judge(measured, fit_votes(measured)).where("kept").select("_all.*")
