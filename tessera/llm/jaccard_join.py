@@ -7,8 +7,8 @@ once per group. Pairs of groups that can still be similar are expanded to
 their members, whose texts are then compared.
 
 Only components are wanted, which saves most pairs of a large family of near
-copies: the first pass compares each class with one centre per prefix shingle,
-the second one only classes that are still apart.
+copies: the first pass compares each class with a few others that share a prefix
+shingle, the second one only classes that are still apart.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.components import component_roots
@@ -28,6 +28,8 @@ from tessera.session import durable
 
 #: Shingles that are put last in the common order because many documents have them. This only saves time.
 MOST_COMMON = 1 << 17
+#: Classes that each class is compared with before the exact search. This only saves time too.
+PARTNERS = 4
 _SKETCH = [f"s{i}" for i in range(8)]
 
 
@@ -137,37 +139,36 @@ def _rooted(docs: DataFrame, key: str, text: str, words: int, percent: int) -> D
     """
     texts = docs.select(F.col(key).alias("key"), F.xxhash64(text).alias("text_hash"), F.col(text).alias("text"))
     common = _common_shingles(texts.select("text"), words)
-    described = durable(_describe(texts, words, percent, common))
-
-    group = F.xxhash64("size", "prefix")
-    one = F.struct("text_hash", "key")
-    classes = durable(
-        described.where("class is not null")
-        .groupBy("class")
-        .agg(F.min(one).alias("one"), *(F.first(c).alias(c) for c in ("size", "prefix", *_SKETCH)))
-        .withColumn("group", group)
+    described = durable(_describe(texts, words, percent, common).withColumn("group", F.xxhash64("size", "prefix")))
+
+    own = described.where("class is not null")
+    one = F.min(F.struct("text_hash", "key")).alias("one")
+    classes = durable(own.groupBy("class").agg(one, *(F.first(c).alias(c) for c in ("group", "size", *_SKETCH))))
+    groups = own.groupBy("group").agg(F.first("prefix").alias("prefix"), F.min("class").alias("leader"), F.max("class").alias("last"))
+    large = groups.where("leader != last").select("group", "leader")
+
+    postings = groups.select("group", F.explode("prefix").alias("shingle"))
+    parts = F.ceil(F.count(F.lit(1)) / PARTNERS).alias("parts")
+    shared = postings.groupBy("shingle").agg(F.min("group").alias("x"), F.max("group").alias("y"), parts).where("x != y")
+    postings = durable(postings.join(shared.select("shingle", "parts"), "shingle"))
+    # The groups of a shingle are dealt into small parts, and each is paired with one group of its part.
+    # So these pairs grow with the groups, however many share a shingle.
+    dealt = postings.join(groups.select("group", "leader"), "group").select(
+        "shingle", F.pmod(F.xxhash64("shingle", "group"), "parts").alias("part"), F.col("leader").alias("a")
     )
-    groups = classes.groupBy("group").agg(
-        F.first("size").alias("size"), F.first("prefix").alias("prefix"), F.min("class").alias("leader"), F.count(F.lit(1)).alias("members")
-    )
-    postings = groups.select("group", "size", "leader", F.explode("prefix").alias("shingle"))
-    # Sizes of similar sets differ by a bounded factor; a centre serves one band of sizes.
-    band = F.floor(F.log(F.col("size").cast("double")) / F.lit(-np.log(percent / 100) if percent < 100 else 1.0))
-    centre = F.min(F.struct("size", "leader"))
-    shared = postings.groupBy("shingle").agg(F.min("group").alias("x"), F.max("group").alias("y")).where("x != y").select("shingle")
-    postings = durable(postings.join(shared, "shingle").withColumn("band", band))
-    centres = postings.groupBy("shingle", "band").agg(centre.alias("centre"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    spokes = postings.join(centres, ["shingle", "band"]).select(F.col("leader").alias("a"), F.col("centre.leader").alias("b"))
-    own_leader = classes.join(groups.where("members > 1").select("group", "leader"), "group")
-    first_pairs = spokes.union(own_leader.select("class", "leader")).where("a != b").distinct()
-
-    involved = postings.select("group").union(groups.where("members > 1").select("group")).distinct()
+    met = dealt.join(dealt.groupBy("shingle", "part").agg(F.min("a").alias("b")), ["shingle", "part"]).select("a", "b")
+    within = classes.join(large, "group").select("class", "leader")
+    first_pairs = met.union(within).where("a != b").distinct()
+
+    involved = postings.select("group").union(large.select("group")).distinct()
     chosen = classes.join(involved, "group", "left_semi").select("class", "one.*")
     same = (texts["text_hash"] == chosen["text_hash"]) & texts["key"].eqNullSafe(chosen["key"])
     needed = durable(texts.join(chosen, same).select("class", "text"))
 
     sketches = classes.select("class", "size", *_SKETCH)
-    links = durable(_verified(_possible(first_pairs, sketches, percent), needed, words, percent))
+    nth = F.row_number().over(Window.partitionBy("a").orderBy(F.xxhash64("a", "b")))
+    few = _possible(first_pairs, sketches, percent).withColumn("nth", nth).where(F.col("nth") <= PARTNERS).select("a", "b")
+    links = durable(_verified(few, needed, words, percent))
     roots = component_roots(links)
 
     # Whatever is similar and still apart shares a prefix shingle, or is in one group.
@@ -177,7 +178,7 @@ def _rooted(docs: DataFrame, key: str, text: str, words: int, percent: int) -> D
         .withColumn("root", F.coalesce("root", "class"))
     )
     placed = postings.select("shingle", "group").union(
-        groups.where("members > 1").select(F.col("group").alias("shingle"), "group")
+        large.select(F.col("group").alias("shingle"), "group")
     ).join(members.select("group", "class", "root", "size", *_SKETCH), "group")
     apart = placed.groupBy("shingle").agg(F.min("root").alias("x"), F.max("root").alias("y")).where("x != y").select("shingle")
     placed = durable(placed.drop("group").join(apart, "shingle", "left_semi"))
