@@ -33,9 +33,13 @@ def raw_catalog(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 
 
 def load_catalog(spark: SparkSession, data_dir: str, database: str | None = None) -> plans.FilmCatalog:
-    """Curated catalogue: stored bucketed tables if ``database`` is given, else curated lazily."""
+    """The catalogue to answer questions from: stored bucketed tables if ``database`` is given.
+
+    Otherwise it is curated lazily, with the columns that questions read.
+    """
     if database is None:
-        return plans.curate_catalog(raw_catalog(spark, data_dir))
+        raw = raw_catalog(spark, data_dir)
+        return plans.curate_catalog({n: df.select(*plans.QUESTION_COLUMNS.get(n, df.columns)) for n, df in raw.items()})
     tables = {t: spark.table(qualified(database, t)) for t in plans.CURATED_TABLES}
     # Partition folders cannot tell an empty genre from none. A genre is never NULL, so NULL is the empty one.
     tables["title_basics"] = tables["title_basics"].withColumn("genre", F.coalesce("genre", F.lit("")))

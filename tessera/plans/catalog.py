@@ -44,6 +44,15 @@ CURATED_TABLES = (
     "title_principals",
 )
 
+# Raw columns that the questions below read, with the key that tells repeated rows from others.
+# Repeated rows collapse on these only, so a question neither reads nor shuffles the wide rest.
+QUESTION_COLUMNS = {
+    "title_basics_raw": ("tconst", "primaryTitle", "genres"),
+    "name_basics_raw": ("nconst", "primaryName"),
+    "title_akas_raw": ("titleId", "ordering", "title", "region"),
+    "title_principals_raw": ("tconst", "ordering", "nconst", "category"),
+}
+
 # Credit categories that count towards a person's record.
 PERSON_CATEGORIES = ("director", "actress", "actor", "self")
 # Credit categories of performers paired with a director.
@@ -105,15 +114,9 @@ def curate_title_akas(raw: DataFrame) -> DataFrame:
 
 
 def curate_title_principals(raw: DataFrame) -> DataFrame:
-    """Credits with ``ordering`` typed as int."""
-    return distinct_rows(raw).select(
-        "tconst",
-        parse_int("ordering").alias("ordering"),
-        "nconst",
-        "category",
-        "job",
-        "characters",
-    )
+    """Credits with ``ordering`` typed as int; ``job`` and ``characters`` may be left out of ``raw``."""
+    optional = [c for c in ("job", "characters") if c in raw.columns]
+    return distinct_rows(raw).select("tconst", parse_int("ordering").alias("ordering"), "nconst", "category", *optional)
 
 
 def curate_catalog(raw: dict[str, DataFrame]) -> FilmCatalog:

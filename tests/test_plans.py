@@ -1,6 +1,7 @@
 """Physical plans keep the properties the jobs rely on at scale."""
 
 import os
+import re
 
 from pyspark.sql import functions as F
 
@@ -41,3 +42,10 @@ def test_person_stats_aggregate_partially_before_the_shuffle(spark, data_root):
 def test_raw_scans_read_only_needed_columns(spark, data_root):
     plan = _plan(posts.post_channel_features(spark, os.path.join(data_root, "sf0.001")))
     assert "text" not in plan.split("ReadSchema")[1].split("\n")[0]
+
+
+def test_person_stats_read_only_the_columns_they_need(spark, data_root):
+    plan = _plan(catalog.person_credit_stats(spark, os.path.join(data_root, "sf0.001")))
+    schemas = re.findall(r"ReadSchema: (\S+)", plan)
+    assert "struct<tconst:string,ordering:string,nconst:string,category:string>" in schemas
+    assert "struct<tconst:string,primaryTitle:string,genres:string>" in schemas
