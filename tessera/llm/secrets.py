@@ -3,9 +3,9 @@
 A text is a first layer. Every layer is searched for secrets and for encoded
 parts: percent escapes, backslash escapes, base64, and compressed bytes inside
 base64. What a part decodes to is a further layer on a worklist, until nothing
-new turns up; layers that were seen before are not searched again. Each
-character of a layer knows which characters of the text it came from, so a
-secret found deep inside is reported where it stands in the text.
+new turns up; layers that were seen before at the same place are not searched
+again. Each character of a layer knows which characters of the text it came
+from, so a secret found deep inside is reported wherever it stands in the text.
 """
 
 from __future__ import annotations
@@ -151,7 +151,7 @@ def _base64_layers(layer: _Layer) -> Iterator[_Layer]:
 def find_hidden_secrets(text: str) -> set[Span]:
     """Secrets in the layers that parts of ``text`` decode to, as spans of ``text``."""
     found: set[Span] = set()
-    seen = {text}
+    seen = {(text, 0, len(text))}
     work = [_Layer(text)]
     while work:
         layer = work.pop()
@@ -161,9 +161,9 @@ def find_hidden_secrets(text: str) -> set[Span]:
         if "\\" in layer.text:
             below.append(_escape_layer(layer))
         for inner in below:
-            if inner is None or inner.text in seen:
+            if inner is None or (place := (inner.text, *inner.span(0, len(inner.text)))) in seen:
                 continue
-            seen.add(inner.text)
+            seen.add(place)
             work.append(inner)
             for start, end, kind in find_secrets(inner.text):
                 found.add((*inner.span(start, end), kind))

@@ -64,6 +64,14 @@ def test_span_is_exact():
     assert find_hidden_secrets(coded) == {(4, 4 + 27, 1)}
 
 
+@pytest.mark.parametrize("how", ["base64", "gzip", "twice"])
+def test_repeated_part_is_found_at_each_place(how):
+    part = layers[how]
+    one = find_hidden_secrets(part)
+    shift = len(part) + 5
+    assert one and find_hidden_secrets(f"{part} and {part}") == one | {(s + shift, e + shift, k) for s, e, k in one}
+
+
 def test_cycles_end():
     assert find_hidden_secrets("%25" * 50 + "\\u005cu005c") == set()
 
