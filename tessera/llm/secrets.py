@@ -11,7 +11,7 @@ from, so a secret found deep inside is reported wherever it stands in the text.
 from __future__ import annotations
 
 import base64
-import binascii
+import codecs
 import hashlib
 import re
 import zlib
@@ -32,8 +32,16 @@ _HEX = re.compile(r"[0-9a-f]{24,}")
 
 _PERCENT = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
 _ESCAPE = re.compile(r"\\(?:u([0-9A-Fa-f]{4})|x([0-9A-Fa-f]{2}))")
-_BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
-_PLAIN = re.compile(r"[\t\n\r\x20-\x7e -\U0010ffff]*")
+_CODE = "[A-Za-z0-9+/_-]"
+_BREAK = re.compile(r"(?:\r?\n[ \t]*|(?:\\r)?\\n)")
+#: A long run, or one that goes on over line breaks.
+_BASE64 = re.compile(
+    rf"(?<!{_CODE})(?:{_CODE}{{16,}}+|{_CODE}++(?={_BREAK.pattern}))(?:{_BREAK.pattern}{_CODE}++)*+={{0,2}}"
+)
+#: How gzip and zlib bytes begin in base64.
+_PACKED = re.compile(r"(?=H4sI|e(?:A[E-H]|F[4-7]|J[w-z]|N[o-r]))")
+#: No secret, open or encoded, is shorter.
+_READABLE = re.compile(rb"[\t\n\r\x20-\x7e]{12}")
 
 #: Decoded bytes a single compressed part may have; a larger one is taken for an attack on the scanner.
 MOST_INFLATED = 1 << 26
@@ -107,45 +115,78 @@ def _is_utf8(raw: bytes) -> bool:
     return True
 
 
-def _inflate(raw: bytes) -> bytes | None:
-    """Decompressed gzip or zlib bytes; None if they are neither or far too many."""
-    if not (raw[:2] == b"\x1f\x8b" or raw[:1] == b"\x78" and len(raw) > 2 and (raw[0] << 8 | raw[1]) % 31 == 0):
-        return None
+def _begins_text(raw: bytes) -> bool:
+    """Whether UTF-8 text may go on with these bytes; characters may be cut at both ends."""
+    try:
+        codecs.getincrementaldecoder("utf-8")().decode(raw.lstrip(bytes(range(0x80, 0xC0))))
+    except UnicodeDecodeError:
+        return False
+    return True
+
+
+def _decoded(coded: str) -> bytes:
+    """The bytes of unpadded base64; a last character that makes no byte is left out."""
+    coded = coded[: len(coded) - (len(coded) % 4 == 1)]
+    return base64.b64decode(coded + "=" * (-len(coded) % 4))
+
+
+def _inflate(raw: bytes) -> tuple[bytes, int] | None:
+    """Decompressed gzip or zlib bytes and how many were read; None if they are neither or far too many."""
     try:
         stream = zlib.decompressobj(wbits=47)
         out = stream.decompress(raw, MOST_INFLATED)
-        return out if stream.eof else None
+        return (out, len(raw) - len(stream.unused_data)) if stream.eof else None
     except zlib.error:
         return None
 
 
+def _texts(coded: str, lines: list[int]) -> Iterator[tuple[int, int]]:
+    """Start and end of the texts in joined lines of base64, which begin at ``lines``.
+
+    A line that is text ends one if the next line does not go on with text: that is a word after it.
+    """
+    start = 0
+    for here, after, end in zip(lines, lines[1:], [*lines[2:], len(coded)]):
+        if _is_utf8(_decoded(coded[here:after])) and not _begins_text(_decoded(coded[after : min(end, after + 8)])):
+            yield start, after
+            start = after
+    yield start, len(coded)
+
+
 def _base64_layers(layer: _Layer) -> Iterator[_Layer]:
+    """What base64 decodes to, wherever it begins in a run of its characters.
+
+    Bytes are read as Latin-1: secrets and encoded parts are ASCII, whatever stands around them.
+    """
     for m in _BASE64.finditer(layer.text):
-        coded = m.group().rstrip("=")
+        whole = m.group().rstrip("=")
+        cuts = [b.span() for b in _BREAK.finditer(whole)]
+        ranges = [*zip([0, *(e for _, e in cuts)], [*(s for s, _ in cuts), len(whole)])]
+        coded = "".join(whole[s:e] for s, e in ranges)
         # Words, numbers and hexadecimal digests are no base64.
-        if len(coded) % 4 == 1 or coded.isalpha() and (coded.islower() or coded[1:].islower()) or _HEX.fullmatch(coded):
-            continue
-        try:
-            raw = base64.b64decode(coded.translate({45: 43, 95: 47}) + "=" * (-len(coded) % 4))
-        except binascii.Error:
-            continue
-        packed = _inflate(raw)
-        data = raw if packed is None else packed
-        try:
-            text = data.decode()
-        except UnicodeDecodeError:
-            continue
-        if not text or not _PLAIN.fullmatch(text):
+        if len(coded) < 16 or coded.isalpha() and (coded.islower() or coded[1:].islower()) or _HEX.fullmatch(coded):
             continue
+        coded = coded.translate({45: 43, 95: 47})
+        at = m.start() + np.concatenate([np.arange(s, e) for s, e in ranges])
         begins, ends = layer.maps()
-        if packed is not None:  # every byte may hang on all of the compressed ones
-            yield _Layer(text, np.full(len(text), begins[m.start()]), np.full(len(text), ends[m.end() - 1]))
-            continue
-        # Byte i is made of the characters i * 4 // 3 and the one after it.
-        sizes = np.array([len(c.encode()) for c in text])
-        last = np.cumsum(sizes)
-        first = last - sizes
-        yield _Layer(text, begins[m.start() + first * 4 // 3], ends[m.start() + (last * 4 - 1) // 3])
+        read = 0
+        for head in _PACKED.finditer(coded):
+            if head.start() < read or (packed := _inflate(_decoded(coded[head.start() :]))) is None:
+                continue
+            data, size = packed
+            read = head.start() + (size * 4 + 2) // 3
+            last = m.end() if read >= len(coded) else at[read - 1] + 1
+            # Every byte may hang on all of the compressed ones.
+            yield _Layer(data.decode("latin-1"), np.full(len(data), begins[at[head.start()]]), np.full(len(data), ends[last - 1]))
+        lines = [0, *np.cumsum([e - s for s, e in ranges[:-1]], dtype=int).tolist()]
+        for start, end in _texts(coded, lines):
+            # What is no text from the start may follow other characters, such as the path of an address.
+            for skip in range(1 if _is_utf8(_decoded(coded[start:end])) else 4):
+                raw = _decoded(coded[start + skip : end])
+                if _READABLE.search(raw):
+                    # Byte i is made of the characters i * 4 // 3 and the one after it.
+                    first = start + skip + np.arange(len(raw)) * 4 // 3
+                    yield _Layer(raw.decode("latin-1"), begins[at[first]], ends[at[first + 1]])
 
 
 def find_hidden_secrets(text: str) -> set[Span]:

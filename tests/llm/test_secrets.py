@@ -72,6 +72,41 @@ def test_repeated_part_is_found_at_each_place(how):
     assert one and find_hidden_secrets(f"{part} and {part}") == one | {(s + shift, e + shift, k) for s, e, k in one}
 
 
+def found_text(text):
+    return {text[s:e] for s, e, k in find_hidden_secrets(text) if k == 0}
+
+
+NOISE = "".join(hashlib.sha256(bytes([i])).hexdigest()[:20] + " " for i in range(40))
+
+
+@pytest.mark.parametrize("newline", ["\n", "\r\n", "\n    ", "\\n"])
+@pytest.mark.parametrize("before", ["", "see\n", "data: "])
+def test_wrapped_base64(newline, before):
+    wrap = lambda s: newline.join(re.findall(".{1,76}", s))
+    packed = wrap(b64(gzip.compress((NOISE + SECRET).encode())))
+    assert found_text(before + packed + " tail") == {packed}
+    # The secret lies across the first line break.
+    (part,) = found_text(before + wrap(b64("x" * 45 + SECRET + " and more")) + " tail")
+    assert newline in part and len(part) == len(newline) + 31  # 23 bytes
+
+
+def test_base64_after_other_characters():
+    for path in ("example.com/cb/", "a/", "ab-", "abc_"):
+        for part in (b64(SECRET + " "), b64(zlib.compress(SECRET.encode()))):
+            (found,) = found_text(f"https://{path}{part}?x=1")
+            assert found in part and len(found) >= 30
+
+
+def test_control_characters_around_a_secret():
+    for text in (b"\x00\x01" + SECRET.encode() + b"\x00", b"\xff\xfe " + SECRET.encode() + b" \xff"):
+        assert found_text(b64(text)) and found_text(b64(gzip.compress(text)))
+
+
+def test_next_line_is_left_alone():
+    part = b64("the " + SECRET)  # 27 bytes, so without padding
+    assert found_text(f"{part}\nNext line") == {part[5:]}
+
+
 def test_cycles_end():
     assert find_hidden_secrets("%25" * 50 + "\\u005cu005c") == set()
 
