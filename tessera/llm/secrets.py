@@ -36,15 +36,16 @@ _CODE = "[A-Za-z0-9+/_-]"
 _BREAK = re.compile(r"(?:\r?\n[ \t]*|(?:\\r)?\\n)")
 #: A long run, or one that goes on over line breaks.
 _BASE64 = re.compile(
-    rf"(?<!{_CODE})(?:{_CODE}{{16,}}+|{_CODE}++(?={_BREAK.pattern}))(?:{_BREAK.pattern}{_CODE}++)*+={{0,2}}"
+    rf"(?={_CODE})(?<!{_CODE})(?:{_CODE}{{16,}}+|{_CODE}++(?={_BREAK.pattern}))(?:{_BREAK.pattern}{_CODE}++)*+={{0,2}}"
 )
 #: How gzip and zlib bytes begin in base64.
 _PACKED = re.compile(r"(?=H4sI|e(?:A[E-H]|F[4-7]|J[w-z]|N[o-r]))")
 #: No secret, open or encoded, is shorter.
 _READABLE = re.compile(rb"[\t\n\r\x20-\x7e]{12}")
 
-#: Decoded bytes a single compressed part may have; a larger one is taken for an attack on the scanner.
-MOST_INFLATED = 1 << 26
+#: Decompressed bytes that are searched at once, and those that are searched again with the next ones.
+PIECE, OVERLAP = 1 << 25, 1 << 16
+_BLOCK = 1 << 14
 
 Span = tuple[int, int, int]
 
@@ -130,14 +131,72 @@ def _decoded(coded: str) -> bytes:
     return base64.b64decode(coded + "=" * (-len(coded) % 4))
 
 
-def _inflate(raw: bytes) -> tuple[bytes, int] | None:
-    """Decompressed gzip or zlib bytes and how many were read; None if they are neither or far too many."""
-    try:
-        stream = zlib.decompressobj(wbits=47)
-        out = stream.decompress(raw, MOST_INFLATED)
-        return (out, len(raw) - len(stream.unused_data)) if stream.eof else None
-    except zlib.error:
-        return None
+def _inflate(coded: str, start: int) -> Iterator[tuple[bytes, int, bool]]:
+    """Decompress the gzip or zlib streams in base64 from ``start`` on, one after the other.
+
+    Gives bytes, the end of the characters read for them, and whether a stream ended there.
+    Ends without a word where the bytes are no such stream.
+    """
+    stream, at, left, more = zlib.decompressobj(wbits=47), start, b"", False
+    while True:
+        if not left and not more:
+            block = coded[at : at + _BLOCK]
+            left = _decoded(block)
+            at += len(block) - (len(block) % 4 == 1)
+            if not left:
+                return
+        if stream.eof:  # zeros may fill the space between two streams
+            left = left.lstrip(b"\0")
+            if not left:
+                continue
+            stream = zlib.decompressobj(wbits=47)
+        try:
+            out = stream.decompress(left, _BLOCK << 6)
+        except zlib.error:
+            return
+        more = len(out) == _BLOCK << 6 and not stream.eof
+        left = stream.unused_data if stream.eof else stream.unconsumed_tail
+        yield out, at - len(left) * 4 // 3, stream.eof
+
+
+def _settled(data: bytearray) -> int:
+    """How many of these bytes need not be searched again when more follow.
+
+    A compressed part that goes on past the end is kept from its start.
+    """
+    text = data.decode("latin-1")
+    for m in _BASE64.finditer(text):
+        if m.end() < len(text):
+            continue
+        coded, at = _joined(m)
+        for head in _PACKED.finditer(coded):
+            ended = True
+            for _, _, ended in _inflate(coded, head.start()):
+                pass
+            if not ended:
+                return min(int(at[head.start()]), len(data) - OVERLAP)
+    return len(data) - OVERLAP
+
+
+def _pieces(coded: str, start: int) -> Iterator[str]:
+    """All that the compressed bytes from ``start`` on hold, in overlapping pieces."""
+    held, most = bytearray(), PIECE
+    for out, _, _ in _inflate(coded, start):
+        held += out
+        if len(held) >= most:
+            yield held.decode("latin-1")
+            del held[: _settled(held)]
+            most = len(held) + PIECE
+    yield held.decode("latin-1")
+
+
+def _joined(m: re.Match) -> tuple[str, np.ndarray]:
+    """The base64 characters of a match without line breaks and padding, and where each stands."""
+    whole = m.group().rstrip("=")
+    cuts = [b.span() for b in _BREAK.finditer(whole)]
+    ranges = [*zip([0, *(e for _, e in cuts)], [*(s for s, _ in cuts), len(whole)])]
+    coded = "".join(whole[s:e] for s, e in ranges).translate({45: 43, 95: 47})
+    return coded, m.start() + np.concatenate([np.arange(s, e) for s, e in ranges])
 
 
 def _texts(coded: str, lines: list[int]) -> Iterator[tuple[int, int]]:
@@ -158,27 +217,28 @@ def _base64_layers(layer: _Layer) -> Iterator[_Layer]:
 
     Bytes are read as Latin-1: secrets and encoded parts are ASCII, whatever stands around them.
     """
+    begins, ends = layer.maps()
     for m in _BASE64.finditer(layer.text):
-        whole = m.group().rstrip("=")
-        cuts = [b.span() for b in _BREAK.finditer(whole)]
-        ranges = [*zip([0, *(e for _, e in cuts)], [*(s for s, _ in cuts), len(whole)])]
-        coded = "".join(whole[s:e] for s, e in ranges)
+        if m.end() - m.start() < 16:
+            continue
+        coded, at = _joined(m)
         # Words, numbers and hexadecimal digests are no base64.
         if len(coded) < 16 or coded.isalpha() and (coded.islower() or coded[1:].islower()) or _HEX.fullmatch(coded):
             continue
-        coded = coded.translate({45: 43, 95: 47})
-        at = m.start() + np.concatenate([np.arange(s, e) for s, e in ranges])
-        begins, ends = layer.maps()
         read = 0
         for head in _PACKED.finditer(coded):
-            if head.start() < read or (packed := _inflate(_decoded(coded[head.start() :]))) is None:
+            if head.start() < read:
+                continue
+            size = 0
+            for out, end, _ in _inflate(coded, head.start()):
+                size, read = size + len(out), end
+            if not size:
                 continue
-            data, size = packed
-            read = head.start() + (size * 4 + 2) // 3
-            last = m.end() if read >= len(coded) else at[read - 1] + 1
             # Every byte may hang on all of the compressed ones.
-            yield _Layer(data.decode("latin-1"), np.full(len(data), begins[at[head.start()]]), np.full(len(data), ends[last - 1]))
-        lines = [0, *np.cumsum([e - s for s, e in ranges[:-1]], dtype=int).tolist()]
+            begin, end = begins[at[head.start()]], ends[m.end() - 1 if read >= len(coded) else at[read - 1]]
+            for text in _pieces(coded, head.start()):
+                yield _Layer(text, np.broadcast_to(begin, len(text)), np.broadcast_to(end, len(text)))
+        lines = [0, *(np.flatnonzero(np.diff(at) > 1) + 1).tolist()]
         for start, end in _texts(coded, lines):
             # What is no text from the start may follow other characters, such as the path of an address.
             for skip in range(1 if _is_utf8(_decoded(coded[start:end])) else 4):
@@ -189,25 +249,32 @@ def _base64_layers(layer: _Layer) -> Iterator[_Layer]:
                     yield _Layer(raw.decode("latin-1"), begins[at[first]], ends[at[first + 1]])
 
 
+def _below(layer: _Layer) -> Iterator[_Layer]:
+    """The layers that parts of a layer decode to."""
+    yield from _base64_layers(layer)
+    for sign, decode in (("%", _percent_layer), ("\\", _escape_layer)):
+        if sign in layer.text and (inner := decode(layer)) is not None:
+            yield inner
+
+
 def find_hidden_secrets(text: str) -> set[Span]:
     """Secrets in the layers that parts of ``text`` decode to, as spans of ``text``."""
     found: set[Span] = set()
-    seen = {(text, 0, len(text))}
-    work = [_Layer(text)]
+    seen = set()
+    work = [iter([_Layer(text)])]
+    # Depth first, so that only one piece of a large part is held at a time.
     while work:
-        layer = work.pop()
-        below = [*_base64_layers(layer)]
-        if "%" in layer.text:
-            below.append(_percent_layer(layer))
-        if "\\" in layer.text:
-            below.append(_escape_layer(layer))
-        for inner in below:
-            if inner is None or (place := (inner.text, *inner.span(0, len(inner.text)))) in seen:
-                continue
-            seen.add(place)
-            work.append(inner)
-            for start, end, kind in find_secrets(inner.text):
-                found.add((*inner.span(start, end), kind))
+        layer = next(work[-1], None)
+        if layer is None:
+            work.pop()
+        elif layer.text:
+            digest = hashlib.sha256(layer.text.encode("utf-8", "surrogatepass")).digest()
+            place = (digest, *layer.span(0, len(layer.text)))
+            if place not in seen:
+                seen.add(place)
+                if len(work) > 1:
+                    found.update((*layer.span(start, end), kind) for start, end, kind in find_secrets(layer.text))
+                work.append(_below(layer))
     return found
 
 

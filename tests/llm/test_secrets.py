@@ -10,6 +10,7 @@ import zlib
 import pytest
 from pyspark.sql import functions as F
 
+from tessera.llm import secrets
 from tessera.llm.secrets import find_hidden_secrets, find_secrets, redacted, scan_secrets
 
 KEY = "AKIA" + "QWERTYUIOP123456"
@@ -107,6 +108,29 @@ def test_next_line_is_left_alone():
     assert found_text(f"{part}\nNext line") == {part[5:]}
 
 
+def test_all_of_a_large_part_is_searched():
+    pack = zlib.compressobj(9, wbits=31)
+    packed = b"".join(pack.compress(b" " * (1 << 20)) for _ in range(70)) + pack.compress(SECRET.encode()) + pack.flush()
+    part = b64(packed)
+    assert found_text("x " + part + " y") == {part}
+
+
+def test_every_member_of_a_compressed_part_is_searched():
+    for gap in (b"", b"\0" * 5):
+        part = b64(gzip.compress(b"nothing") + gap + gzip.compress(b"else") + gap + gzip.compress(SECRET.encode()))
+        assert found_text("x " + part + " y") == {part}
+
+
+def test_pieces_keep_what_lies_across_their_ends(monkeypatch):
+    monkeypatch.setattr(secrets, "PIECE", 3000)
+    monkeypatch.setattr(secrets, "OVERLAP", 100)
+    monkeypatch.setattr(secrets, "_BLOCK", 64)
+    inner = b64(gzip.compress((NOISE + SECRET).encode()))
+    for before in range(0, 6000, 500):
+        part = b64(gzip.compress((" " * before + inner + " " * 5000).encode()))
+        assert found_text(part) == {part}
+
+
 def test_cycles_end():
     assert find_hidden_secrets("%25" * 50 + "\\u005cu005c") == set()
 
