@@ -132,13 +132,15 @@ def fit_chain(
 ) -> ToxicityChain:
     """Fit the chain on at most ``most_rows`` labelled rows, chosen by a hash of their text.
 
+    Rows that agree in text and labels count once, so copies take no place of other texts.
     Each category is a column of 0 and 1. Rows where it is null do not train its
     model. A category whose labels are all equal gets about its share as a
     constant probability, and one without labels one half.
     """
-    chosen = labelled.select(F.col(text).alias("_text"), *(F.col(c).cast("double").alias(c) for c in categories))
-    chosen = chosen.orderBy(F.xxhash64("_text"), *categories).limit(most_rows)
-    rows = chosen.select(F.xxhash64("_text").alias("_hash"), text_features(F.col("_text")).alias("_features"), *categories).toArrow()
+    labels = (F.col(c).cast("double").alias(c) for c in categories)
+    chosen = labelled.select(F.xxhash64(text).alias("_hash"), F.col(text).alias("_text"), *labels)
+    chosen = chosen.dropDuplicates(["_hash", *categories]).orderBy("_hash", *categories).limit(most_rows)
+    rows = chosen.select("_hash", text_features(F.col("_text")).alias("_features"), *categories).toArrow()
     lists = rows["_features"].combine_chunks()
     features = lists.flatten().to_numpy()
     offsets = np.concatenate([[0], np.cumsum(lists.value_lengths().to_numpy())]).astype(np.int64)

@@ -28,3 +28,12 @@ def test_odd_labels(spark):
     assert len(out) == 5 and all(r.second > 0.8 and 0 <= r.first <= 1 for r in out)
     assert fit_chain(table.limit(0), ["first"]).score(table).where("first = 0.5").count() == 5
     assert chain.score(table.limit(0)).count() == 0
+
+
+def test_copies_leave_room_for_other_texts(spark):
+    rows = [(f"{'nasty' if i % 2 else 'kind'} number {i}", i % 2) for i in range(60)]
+    table = spark.createDataFrame(rows, "text string, toxic int")
+    first = table.orderBy(F.xxhash64("text")).first()
+    chain = fit_chain(table.union(spark.createDataFrame([first] * 100, table.schema)), ["toxic"], most_rows=60)
+    wrong = chain.score(table.withColumnRenamed("toxic", "label"), keep=("label",)).where("(toxic >= 0.5) != (label = 1)")
+    assert wrong.count() == 0
