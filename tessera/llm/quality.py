@@ -1,7 +1,7 @@
 """Quality rules as weak supervision: rules vote or abstain, and a document keeps its most probable verdict.
 
-No rule decides alone. Each one looks at one measure of a text and votes
-"keep", "reject" or abstains. How far each vote can be trusted is estimated
+Each rule looks at one measure of a text and votes "keep", "reject" or abstains.
+Rules seldom reject good documents, so one rejecting vote mostly decides. How far each vote can be trusted is estimated
 from all documents by expectation-maximisation over a two-class model in which
 rules err independently; the posterior probability of good quality then
 replaces the usual test that every rule has to pass.
