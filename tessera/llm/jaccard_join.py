@@ -3,8 +3,8 @@
 Two sets of a given similarity share a shingle among the first few of any
 common order: their prefixes. Documents with equal sets form a class, and
 classes with equal prefixes and sizes a group, so that prefixes are matched
-once per group. Pairs of groups that can still be similar are expanded to
-their members, whose texts are then compared.
+once per group in the first pass. The second pass pairs classes directly. Texts
+are compared where sizes and sketches leave a pair possible.
 
 Only components are wanted, which saves most pairs of a large family of near
 copies: the first pass compares each class with a few others that share a prefix
