@@ -16,7 +16,7 @@ from tessera.llm.repeated_passages import remove_repeated_passages
 from tessera.llm.secrets import scan_secrets
 from tessera.llm.sharding import assign_shards
 from tessera.llm.token_files import read_token_files, write_token_files
-from tessera.llm.toxicity import fit_chain
+from tessera.llm.toxicity import fit_chain, labelled_sample
 from tessera.session import durable, scratch_path
 from tessera.sources.tables import read_table
 
@@ -49,7 +49,7 @@ def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's probability of being poor and of being toxic, and whether the latter is likely."""
     docs = read_table(spark, data_dir, "documents")
     labels = read_table(spark, data_dir, "labels").select("doc_id", (1 - F.col("quality")).alias("poor"), "toxic")
-    chain = fit_chain(docs.select("doc_id", "text").join(labels, "doc_id"), ["poor", "toxic"])
+    chain = fit_chain(labelled_sample(docs, labels, "doc_id"), ["poor", "toxic"])
     return chain.score(docs).withColumn("is_toxic", F.col("toxic") >= 0.5)
 
 

@@ -127,6 +127,19 @@ class ToxicityChain:
         return docs.select(*keep, text_features(F.col(text)).alias("_features")).mapInArrow(score, schema)
 
 
+def labelled_sample(docs: DataFrame, labels: DataFrame, key: str, text: str = "text", most_rows: int = 12_000) -> DataFrame:
+    """The rows that ``fit_chain`` would choose from ``docs`` joined with ``labels``.
+
+    They are chosen by hashes and keys, so that only their texts are moved.
+    """
+    categories = [c for c in labels.columns if c != key]
+    hashed = docs.select(key, F.xxhash64(text).alias("_hash")).join(labels, key)
+    distinct = hashed.groupBy("_hash", *categories).agg(F.min(key).alias(key))
+    chosen = distinct.orderBy("_hash", *categories).limit(most_rows)
+    texts = docs.select(key, F.col(text), F.xxhash64(text).alias("_hash"))
+    return texts.join(F.broadcast(chosen), [key, "_hash"]).drop("_hash")  # of a bounded size
+
+
 def fit_chain(
     labelled: DataFrame, categories: Sequence[str], text: str = "text", most_rows: int = 12_000, folds: int = 3
 ) -> ToxicityChain:

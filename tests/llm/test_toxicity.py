@@ -4,7 +4,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from tessera.llm.toxicity import fit_chain
+from tessera.llm.toxicity import fit_chain, labelled_sample
 
 
 def test_held_out_accuracy(spark, data_root):
@@ -37,3 +37,14 @@ def test_copies_leave_room_for_other_texts(spark):
     chain = fit_chain(table.union(spark.createDataFrame([first] * 100, table.schema)), ["toxic"], most_rows=60)
     wrong = chain.score(table.withColumnRenamed("toxic", "label"), keep=("label",)).where("(toxic >= 0.5) != (label = 1)")
     assert wrong.count() == 0
+
+
+def test_sample_has_the_lowest_distinct_rows(spark, data_root):
+    folder = os.path.join(data_root, "sf0.1")
+    docs = spark.read.parquet(os.path.join(folder, "documents.parquet"))
+    labels = spark.read.parquet(os.path.join(folder, "labels.parquet")).select("doc_id", "quality", "toxic")
+    row = (F.xxhash64("text").alias("h"), "quality", "toxic")
+    expected = docs.join(labels, "doc_id").select(*row).distinct().orderBy("h", "quality", "toxic").limit(500).collect()
+    got = labelled_sample(docs, labels, "doc_id", most_rows=500).select(*row).collect()
+    key = lambda r: (r.h, str(r.quality), str(r.toxic))
+    assert sorted(got, key=key) == sorted(expected, key=key)
