@@ -15,8 +15,10 @@ from tessera.llm.quality import fit_votes, judge, measure
 from tessera.llm.repeated_passages import remove_repeated_passages
 from tessera.llm.secrets import scan_secrets
 from tessera.llm.sharding import assign_shards
+from tessera.llm.source_audit import audit_sources
 from tessera.llm.token_files import read_token_files, write_token_files
 from tessera.llm.toxicity import fit_chain, labelled_sample
+from tessera.llm.vantage_search import nearest_vectors
 from tessera.session import durable, scratch_path
 from tessera.sources.tables import read_table
 
@@ -91,3 +93,13 @@ def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def remove_passages_found_elsewhere(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without the passages of 200 bytes that occur more than once."""
     return remove_repeated_passages(read_table(spark, data_dir, "documents"))
+
+
+def search_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth vector, the 20 others with the largest inner product."""
+    return nearest_vectors(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def audit_document_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the sources of each language differ in their words, and by which words each stands out."""
+    return audit_sources(read_table(spark, data_dir, "documents"))
