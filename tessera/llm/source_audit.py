@@ -10,7 +10,6 @@ All shares and divergences are whole numbers, so results are equal on every run.
 
 from __future__ import annotations
 
-import re
 import zlib
 from collections import Counter
 from collections.abc import Iterator
@@ -18,67 +17,75 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.session import durable
 
 #: Bytes of the first beginnings; each level doubles them.
-FIRST_WIDTH = 4
+FIRST_WIDTH = 8
 #: Size of the filter that tells which beginnings are left: 2 ** 26 bits are 8 MB, however many there are.
 FILTER_BITS = 26
 #: Cells (sources x words) of one comparison of sources.
-BLOCK_CELLS = 2_000_000
-SHARE = 1_000_000_000
-_LETTER = rb"[^\x00-\x40\x5B-\x60\x7B-\x7F]"
+BLOCK_CELLS = 300_000
+_SMALL = bytes(b + 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b >= 128 else 32 for b in range(256))
 
 
-def _place(lang: bytes, beginning: bytes) -> int:
-    return zlib.crc32(beginning, zlib.crc32(lang + b" ")) & ((1 << FILTER_BITS) - 1)
-
-
-def _counted(docs: DataFrame, shorter: int, width: int, left: np.ndarray | None) -> DataFrame:
-    """Documents and occurrences of words of ``shorter`` + 1 to ``width`` bytes; longer ones are cut to ``width`` + 1.
+def _counted(docs: DataFrame, shorter: int, width: int, left: np.ndarray | None, least_docs: int) -> DataFrame:
+    """Words of ``shorter`` + 1 to ``width`` bytes in enough documents; longer ones are cut to ``width`` + 1.
 
     Words whose first ``shorter`` + 1 bytes are not in the filter ``left`` don't count.
     """
-    words = re.compile(rb"(?<!%b)%b{%d,%d}" % (_LETTER, _LETTER, shorter + 1, width + 1))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[tuple, tuple[Counter, Counter]] = {}
 
-        def counted() -> pa.RecordBatch:
-            rows = []
+        def counted() -> Iterator[pa.RecordBatch]:
+            known: dict[bytes, _Known] = {}
             for (lang, source), (docs_with, times) in held.items():
-                for word, n in docs_with.items():
-                    if left is None or left[_place(lang, word[: shorter + 1])]:
-                        # Beginnings are counted for the whole language.
-                        rows.append((lang, source if len(word) <= width else None, word, n, times[word]))
-            columns = list(zip(*rows)) or [()] * 5
-            kinds = [pa.binary()] * 3 + [pa.int64()] * 2
-            return pa.RecordBatch.from_arrays(
-                [pa.array(c, k) for c, k in zip(columns, kinds)], ["lang", "source", "word", "docs", "times"]
-            )
+                # Both met their words in the same order.
+                columns = [pa.array(docs_with, pa.binary()), pa.array(docs_with.values(), pa.int64()), pa.array(times.values(), pa.int64())]
+                names = [pa.repeat(pa.scalar(name, pa.binary()), len(times)) for name in (lang, source)]
+                found = pa.RecordBatch.from_arrays(names + columns, ["lang", "source", "word", "docs", "times"])
+                if left is not None:
+                    own = known.setdefault(lang, _Known(left, lang))
+                    found = found.filter(pa.array([own[word[: shorter + 1]] for word in docs_with], pa.bool_()))
+                yield found
 
         size = 0
         for batch in batches:
-            for lang, source, text in zip(*batch.columns):
-                found = words.findall(text.as_py().lower())
-                if not found:
+            names = list(zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()))
+            # Source by source, as counts of one source stay in the processor's cache.
+            for i in sorted(range(len(names)), key=names.__getitem__):
+                text = batch.column(2)[i].as_py().translate(_SMALL)
+                words = [w[: width + 1] for w in text.split() if len(w) > shorter]
+                if not words:
                     continue
-                own = held.setdefault((lang.as_py(), source.as_py()), (Counter(), Counter()))
-                before = len(own[0])
-                own[0].update(set(found))
-                own[1].update(found)
-                size += (len(own[0]) - before) * (200 + width)
+                docs_with, times = held.setdefault(names[i], (Counter(), Counter()))
+                before = len(times)
+                docs_with.update(iter(dict.fromkeys(words)))
+                times.update(words)
+                size += (len(times) - before) * (200 + width)
                 if size > 150_000_000:
-                    yield counted()
+                    yield from counted()
                     held.clear()
                     size = 0
-        yield counted()
+        yield from counted()
 
+    # Beginnings are counted for the whole language.
+    source = F.when(F.length("word") <= width, F.col("source")).alias("source")
     found = docs.mapInArrow(count, "lang binary, source binary, word binary, docs long, times long")
-    return found.groupBy("lang", "source", "word").agg(F.sum("docs").alias("docs"), F.sum("times").alias("times"))
+    # One shuffle by word serves both the sums by source and those of the language.
+    hashed = found.select(F.xxhash64("lang", "word").alias("hash"), "lang", source, "word", "docs", "times").repartition("hash")
+    by_source = hashed.groupBy("hash", "lang", "word", "source").agg(F.sum("docs").alias("docs"), F.sum("times").alias("times"))
+    word = Window.partitionBy("hash", "lang", "word")
+    in_lang = by_source.select(
+        "lang", "source", "word", "times",
+        F.sum("times").over(word).alias("lang_times"),
+        F.sum("docs").over(word).alias("docs"),
+        F.min("source").over(word).eqNullSafe(F.col("source")).alias("first"),
+    )
+    return in_lang.where(F.col("docs") >= least_docs).drop("docs")
 
 
 def _filter_of(beginnings: DataFrame) -> np.ndarray | None:
@@ -93,14 +100,16 @@ def _filter_of(beginnings: DataFrame) -> np.ndarray | None:
     return out
 
 
-class _Bits:
-    """The filter as a lookup by place."""
+class _Known(dict):
+    """Whether beginnings of one language are in the filter; each is looked up once."""
 
-    def __init__(self, packed: np.ndarray):
-        self._bytes = packed.astype("<u4").tobytes()
+    def __init__(self, packed: np.ndarray, lang: bytes):
+        self._packed, self._lang = packed, lang
 
-    def __getitem__(self, place: int) -> int:
-        return self._bytes[place >> 3] >> (place & 7) & 1
+    def __missing__(self, beginning: bytes) -> bool:
+        place = zlib.crc32(beginning, zlib.crc32(self._lang + b" ")) & ((1 << FILTER_BITS) - 1)
+        found = self[beginning] = bool(self._packed[place >> 5] >> (place & 31) & 1)
+        return found
 
 
 def common_words(docs: DataFrame, least_docs: int = 3) -> DataFrame:
@@ -110,79 +119,76 @@ def common_words(docs: DataFrame, least_docs: int = 3) -> DataFrame:
     Columns: ``lang``, ``source``, ``word`` (binary), ``times`` (occurrences in the
     source), ``lang_times`` (in the language) and ``first`` (on one row per word of a language).
     """
-    shorter, width, left = 0, FIRST_WIDTH, None
-    levels = []
+    shorter, width, left, whole = 0, FIRST_WIDTH, None, None
     while True:
-        level = durable(_counted(docs, shorter, width, left))
-        levels.append(level.where(F.length("word") <= width))
-        longer = level.where((F.length("word") > width) & (F.col("docs") >= least_docs))
-        packed = _filter_of(longer)
-        if packed is None:
-            break
-        shorter, width, left = width, 2 * width, _Bits(packed)
-    whole = levels[0]
-    for level in levels[1:]:
-        whole = whole.union(level)
-    word = Window.partitionBy("lang", "word")
-    return durable(
-        whole.select(
-            "lang", "source", "word", "times",
-            F.sum("times").over(word).alias("lang_times"),
-            F.sum("docs").over(word).alias("docs"),
-            (F.row_number().over(word.orderBy("source")) == 1).alias("first"),
-        ).where(F.col("docs") >= least_docs).drop("docs")
-    )
-
-
-def _share(times: str, total: str) -> Column:
-    """1 + floor(SHARE * (times + 1) / (total + words)), in decimals that don't overflow."""
-    wide = "cast({} as decimal(20, 0))"
-    above = f"cast({SHARE} as decimal(10, 0)) * {wide.format(times + ' + 1')}"
-    return F.expr(f"1 + ({above}) div {wide.format(total + ' + words')}")
-
-
-def _divergence(p: str, q: str) -> Column:
-    return F.expr(f"(({p} - {q}) * ({p} - {q})) div {q}")
-
-
-def _between_sources(present: DataFrame, totals: DataFrame) -> DataFrame:
-    """For every two sources of a language, the divergence summed over all its common words.
-
-    Words are dealt into blocks, and so are the sources whose rows a task computes.
-    """
+        level = durable(_counted(docs, shorter, width, left, least_docs))
+        words = level.where(F.length("word") <= width)
+        whole = whole.union(words) if whole else words
+        left = _filter_of(level.where(F.length("word") > width))
+        if left is None:
+            return whole
+        shorter, width = width, 2 * width
+
+
+def _shares(times: np.ndarray, total: np.ndarray) -> np.ndarray:
+    """1 + floor(10 ** 9 * times / total), three digits at a time so that nothing overflows."""
+    share, rest = np.zeros_like(times), times
+    for _ in range(3):
+        rest = rest * 1000
+        share, rest = share * 1000 + rest // total, rest % total
+    return share + 1
+
+
+def _compare(words: pd.DataFrame, sources: pd.DataFrame, top_words: int) -> pd.DataFrame:
+    """Divergences of a block's own sources from all others, and their words furthest above the language's share."""
+    names = pd.Index(sources["source"])
+    codes, known = pd.factorize(words["word"])
+    times = np.zeros((len(names), len(known)), np.int64)
+    times[names.get_indexer(words["source"]), codes] = words["times"]
+    in_lang = np.zeros(len(known), np.int64)
+    in_lang[codes] = words["lang_times"]
+    kept = sources["words"].to_numpy()
+    total = np.maximum(sources["total"].to_numpy() + kept, 1)
+    shares = _shares(times + 1, total[:, None])
+    usual = _shares(in_lang + 1, np.maximum(sources["lang_total"].to_numpy()[:1] + kept[:1], 1))
+    out = []
+    for i in np.flatnonzero(sources["own"].to_numpy() == sources["owner"].to_numpy()):
+        off = shares[i] - shares
+        pairs = pd.DataFrame({"item": names, "value": (off * off // shares).sum(axis=1)}).drop(i)
+        more = np.flatnonzero((times[i] > 0) & (shares[i] > usual))
+        off = (shares[i] - usual)[more]
+        terms = pd.DataFrame({"item": known[more], "value": off * off // usual[more]})
+        if len(terms) > top_words:
+            terms = terms[terms["value"] >= terms["value"].nlargest(top_words).iloc[-1]]
+        out.append(pd.concat([pairs.assign(part="pair"), terms.assign(part="term")]).assign(source=names[i]))
+    found = pd.concat(out) if out else pd.DataFrame({"item": [], "value": [], "part": [], "source": []})
+    return found.assign(lang=sources["lang"].iloc[0])
+
+
+def _compared(words: DataFrame, totals: DataFrame, top_words: int) -> DataFrame:
+    """Both parts of the audit. Words are dealt into blocks, and so are the sources that a task answers for."""
     sizes = totals.groupBy("lang").agg(F.count(F.lit(1)).alias("sources"), F.max("words").alias("words")).select(
         "lang",
         F.ceil(F.greatest(F.lit(1), F.col("sources") * F.col("words") / BLOCK_CELLS)).alias("blocks"),
         F.ceil(F.col("sources") / 500).alias("owners"),
     )
     owner = F.explode(F.sequence(F.lit(0), F.col("owners") - 1)).alias("owner")
-    placed = present.join(sizes, "lang").select(
-        "lang", F.pmod(F.xxhash64("word"), "blocks").alias("block"), owner, "source", "word", "p"
+    placed = words.join(sizes, "lang").select(
+        "lang", F.pmod(F.xxhash64("word"), "blocks").alias("block"), owner, "source", "word", "times", "lang_times"
     )
     everyone = (
-        totals.join(sizes, "lang")
+        totals.join(sizes.drop("words"), "lang")
         .withColumn("own", F.pmod(F.xxhash64("source"), "owners"))
-        .select("lang", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), "owners", "own", "source", "absent")
-        .select("lang", "block", owner, "own", "source", "absent")
+        .withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .select("lang", "block", owner, "own", "source", "total", "lang_total", "words")
     )
-
-    def compare(words: pd.DataFrame, sources: pd.DataFrame) -> pd.DataFrame:
-        names = pd.Index(sources["source"])
-        codes, known = pd.factorize(words["word"])
-        shares = np.repeat(sources["absent"].to_numpy(np.int64)[:, None], len(known), axis=1)
-        shares[names.get_indexer(words["source"]), codes] = words["p"]
-        out = []
-        for i in np.flatnonzero(sources["own"].to_numpy() == sources["owner"].to_numpy()):
-            off = shares[i] - shares
-            value = (off * off // shares).sum(axis=1)
-            out.append(pd.DataFrame({"lang": sources["lang"].iloc[0], "source": names[i], "item": names, "value": value}).drop(i))
-        return pd.concat(out) if out else pd.DataFrame({"lang": [], "source": [], "item": [], "value": []})
-
     by = ["lang", "block", "owner"]
     parts = placed.groupBy(*by).cogroup(everyone.groupBy(*by)).applyInPandas(
-        compare, "lang binary, source binary, item binary, value long"
+        lambda words, sources: _compare(words, sources, top_words),
+        "lang binary, source binary, part string, item binary, value long",
     )
-    return parts.groupBy("lang", "source", "item").agg(F.sum("value").alias("value"))
+    # A word is in one block; a pair of sources has a sum in each.
+    return parts.groupBy("lang", "source", "part", "item").agg(F.sum("value").alias("value"))
 
 
 def audit_sources(
@@ -220,18 +226,8 @@ def audit_sources(
         docs.select("lang", "source").distinct()
         .join(in_source, ["lang", "source"], "left").join(in_lang, "lang", "left")
         .fillna(0, ["total", "lang_total", "words"])
-        # Without words nothing is shared, and there is nothing to divide by.
-        .withColumn("absent", F.when(F.col("words") > 0, _share("0", "total")).otherwise(F.lit(1)))
-    )
-    shares = words.join(totals, ["lang", "source"]).select(
-        "lang", "source", "word", _share("times", "total").alias("p"), _share("lang_times", "lang_total").alias("q")
-    )
-
-    pairs = _between_sources(shares, totals).withColumn("part", F.lit("pair"))
-    terms = shares.where("p > q").select("lang", "source", F.col("word").alias("item"), _divergence("p", "q").alias("value"), F.lit("term").alias("part"))
-    nth = F.row_number().over(Window.partitionBy("lang", "source").orderBy(F.desc("value"), "item")).alias("rank")
-    ranked = pairs.select("*", nth).unionByName(terms.select("*", nth).where(F.col("rank") <= top_words))
-    return ranked.select(
-        *(F.col(c).cast("string").alias(n) for c, n in (("lang", lang), ("source", source), ("part", "part"), ("item", "item"))),
-        "value", "rank",
     )
+    nth = F.row_number().over(Window.partitionBy("lang", "source", "part").orderBy(F.desc("value"), "item")).alias("rank")
+    ranked = _compared(words, totals, top_words).select("*", nth).where((F.col("part") == "pair") | (F.col("rank") <= top_words))
+    names = {"lang": lang, "source": source, "part": "part", "item": "item"}
+    return ranked.select(*(F.col(c).cast("string").alias(name) for c, name in names.items()), "value", "rank")
