@@ -45,7 +45,7 @@ ODD = [
     (None, None, None), ("", "en", "empty"), ("one two", "xx", "a"), ("three", "xx", "b"), ("1 2 3", "xx", None),
     ("Été été ABC abc", "fr", "a"), ("Été abc " + "long" * 5000, "fr", "b"), ("Été Abc " + "long" * 5000, "fr", "b"),
     ("x你好你好你好 y", "fr", "c"), ("long" * 5000 + " x", "fr", "a"), ("long" * 4999 + "lonx", "fr", "a"),
-]
+]
 
 
 def test_equals_definitions_on_odd_rows(spark):
