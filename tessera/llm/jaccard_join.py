@@ -30,6 +30,8 @@ from tessera.session import durable
 MOST_COMMON = 1 << 17
 #: Classes that each class is compared with before the exact search. This only saves time too.
 PARTNERS = 4
+#: Up to so many texts are picked by sending their hashes (some 30 bytes each) to all tasks; more by a shuffle.
+MOST_SENT = 1_000_000
 _SKETCH = [f"s{i}" for i in range(8)]
 
 
@@ -105,8 +107,63 @@ def _describe(texts: DataFrame, words: int, percent: int, common: np.ndarray) ->
     return texts.mapInArrow(describe, f"key {kind}, text_hash long, size long, class long, prefix array<long>, {sketch}")
 
 
-def _verified(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+def _texts_of(pairs: DataFrame, classes: DataFrame, texts: DataFrame) -> DataFrame:
+    """``class`` and ``text`` of the classes that ``pairs`` names; no other text is moved."""
+    named = pairs.select(F.col("a").alias("class")).union(pairs.select("b")).distinct()
+    chosen = durable(classes.join(named, "class", "left_semi").select("class", "one.*"))
+    if chosen.count() <= MOST_SENT:
+        chosen = F.broadcast(chosen)
+    same = (texts["text_hash"] == chosen["text_hash"]) & texts["key"].eqNullSafe(chosen["key"])
+    return durable(texts.join(chosen, same).select("class", "text").dropDuplicates(["class"]))
+
+
+def _parities(own: np.ndarray) -> bytes:
+    """A sketch like that of a document's description, with at least one bin per shingle."""
+    bins = 1 << max(6, (len(own) - 1).bit_length())
+    return np.packbits(np.bincount((own & np.uint64(bins - 1)).astype(np.int64), minlength=bins) & 1 == 1).tobytes()
+
+
+def _differing(a: bytes, b: bytes) -> int:
+    """Bins with different parities; the longer sketch is folded to the size of the other."""
+    a, b = sorted((np.unpackbits(np.frombuffer(x, np.uint8)) for x in (a, b)), key=len)
+    return int((a ^ np.bitwise_xor.reduce(b.reshape(-1, len(a)))).sum())
+
+
+def _likely(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """Pairs that sketches as large as their sets leave possible.
+
+    Small sketches say nothing of long texts, and moving those for every pair costs most.
+    """
+
+    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, part in text_batches(batch.column(1), 2_000_000):
+                sets = shingle_sets(part, words)
+                arrays = [
+                    batch.column(0).slice(first, len(part)),
+                    pa.array([len(own) for own in sets], pa.int64()),
+                    pa.array([_parities(own) for own in sets], pa.binary()),
+                ]
+                yield pa.RecordBatch.from_arrays(arrays, ["class", "size", "bins"])
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes, first, second = (batch.column(i).to_pylist() for i in (2, 3, 4))
+            keep = [(100 + percent) * _differing(a, b) <= (100 - percent) * size for size, a, b in zip(sizes, first, second)]
+            yield pa.RecordBatch.from_arrays(batch.columns[:2], ["a", "b"]).filter(pa.array(keep, pa.bool_()))
+
+    sketches = durable(texts.mapInArrow(sketch, "class long, size long, bins binary"))
+    a, b = (sketches.toDF(side, f"size_{side}", f"bins_{side}") for side in "ab")
+    sizes = (F.col("size_a") + F.col("size_b")).alias("sizes")
+    both = pairs.join(a, "a").join(b, "b").select("a", "b", sizes, "bins_a", "bins_b")
+    return durable(both.mapInArrow(compare, "a long, b long"))
+
+
+def _verified(pairs: DataFrame, classes: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs of classes (a, b) whose texts are similar enough."""
+    pairs = durable(pairs)
+    texts = _texts_of(pairs, classes, texts)
+    pairs = _likely(pairs, texts, words, percent)
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: OrderedDict[int, np.ndarray] = OrderedDict()
@@ -160,18 +217,14 @@ def _rooted(docs: DataFrame, key: str, text: str, words: int, percent: int) -> D
     within = classes.join(large, "group").select("class", "leader")
     first_pairs = met.union(within).where("a != b").distinct()
 
-    involved = postings.select("group").union(large.select("group")).distinct()
-    chosen = classes.join(involved, "group", "left_semi").select("class", "one.*")
-    same = (texts["text_hash"] == chosen["text_hash"]) & texts["key"].eqNullSafe(chosen["key"])
-    needed = durable(texts.join(chosen, same).select("class", "text"))
-
     sketches = classes.select("class", "size", *_SKETCH)
     nth = F.row_number().over(Window.partitionBy("a").orderBy(F.xxhash64("a", "b")))
     few = _possible(first_pairs, sketches, percent).withColumn("nth", nth).where(F.col("nth") <= PARTNERS).select("a", "b")
-    links = durable(_verified(few, needed, words, percent))
+    links = durable(_verified(few, classes, texts, words, percent))
     roots = component_roots(links)
 
     # Whatever is similar and still apart shares a prefix shingle, or is in one group.
+    involved = postings.select("group").union(large.select("group")).distinct()
     members = (
         classes.join(involved, "group", "left_semi")
         .join(roots.withColumnRenamed("node", "class"), "class", "left")
@@ -188,7 +241,7 @@ def _rooted(docs: DataFrame, key: str, text: str, words: int, percent: int) -> D
         .select(F.col("a_class").alias("a"), F.col("b_class").alias("b"))
         .distinct()
     )
-    links = durable(links.union(_verified(second_pairs, needed, words, percent)))
+    links = durable(links.union(_verified(second_pairs, classes, texts, words, percent)))
 
     roots = component_roots(links)
     return (

@@ -3,9 +3,10 @@
 import random
 import re
 
+import numpy as np
 import pytest
 
-from tessera.llm.jaccard_join import jaccard_components, unique_documents
+from tessera.llm.jaccard_join import _differing, _parities, jaccard_components, unique_documents
 
 
 def brute(rows, words, percent):
@@ -76,3 +77,13 @@ def test_unique_documents_tells_rows_of_one_key_apart(spark):
     rows += [(None, "one text of its own here"), (9, "quite another text under this key")]
     out = unique_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert sorted(map(str, out)) == sorted(map(str, spark.createDataFrame(rows[:4], "doc_id long, text string").collect()))
+
+
+def test_sketches_never_exceed_the_difference():
+    """Each differing bin stands for a shingle of one set only, whatever the two sizes."""
+    rng = np.random.default_rng(2)
+    for size_a, size_b, shared in [(1, 1, 0), (1, 1, 1), (60, 70, 50), (1000, 1100, 1000), (5000, 4000, 3900)]:
+        all_ = rng.integers(0, 1 << 63, size_a + size_b - shared, dtype=np.uint64)
+        a, b = all_[:size_a], all_[size_a - shared :]
+        assert _differing(_parities(a), _parities(b)) <= size_a + size_b - 2 * shared
+        assert _differing(_parities(a), _parities(a)) == 0
