@@ -121,7 +121,7 @@ class Packer:
         return [(int(self.key[i]), int(self.start[i]) - n, n) for i, n in total.items()]
 
 
-PIECE_COLUMNS = "start long, length long, ids_crc32 long, loss_tokens long, doc_tokens long, sequence_id long, offset long"
+PIECE_COLUMNS = "start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long, loss_tokens long"
 
 
 def pack_examples(
@@ -144,9 +144,9 @@ def pack_examples(
     so neither a frequent key nor a long text gathers rows anywhere.
 
     Columns: the key, then ``start`` and ``length`` of the piece among its
-    example's ids, the ``ids_crc32`` of its ids as unsigned 32-bit numbers, its
-    ``loss_tokens``, the example's ``doc_tokens``, the ``sequence_id`` and the
-    ``offset`` there, and with ``keep_ids`` the ``ids`` themselves.
+    example's ids, the ``ids_crc32`` of its ids as unsigned 32-bit numbers, the
+    example's ``doc_tokens``, the ``sequence_id`` and the ``offset`` there, the
+    piece's ``loss_tokens``, and with ``keep_ids`` the ``ids`` themselves.
 
     A null text or prompt counts as an empty one, so the example is at least
     its end id. Rows with equal or null keys are packed as separate examples.
@@ -172,7 +172,7 @@ def pack_examples(
                     value, ids, loss_from = held[k]
                     part = ids[start : start + length].astype("<u4")
                     loss = max(0, start + length - max(start, loss_from))
-                    row = (value, start, length, zlib.crc32(part), loss, len(ids), next_sequence, offset)
+                    row = (value, start, length, zlib.crc32(part), len(ids), next_sequence, offset, loss)
                     rows.append((*row, part.astype(np.int32)) if keep_ids else row)
                     offset += length
                 next_sequence += 1
@@ -185,7 +185,7 @@ def pack_examples(
                 del held[k]
 
         def as_batch(rows: list[tuple]) -> pa.RecordBatch:
-            names = [key, "start", "length", "ids_crc32", "loss_tokens", "doc_tokens", "sequence_id", "offset", "ids"]
+            names = [key, "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "loss_tokens", "ids"]
             columns = list(zip(*rows))
             arrays = [pa.array(columns[0], key_arrow), *(pa.array(c, pa.int64()) for c in columns[1:8])]
             if keep_ids:

@@ -75,7 +75,9 @@ def judge_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality measures of every document and the verdict of the weighted rules."""
     # Written once: the votes of all documents are read before the first verdict.
     measured = durable(measure(read_table(spark, data_dir, "documents").select("doc_id", "text")).drop("text"))
-    return judge(measured, fit_votes(measured))
+    judged = judge(measured, fit_votes(measured))
+    first = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
+    return judged.select(*first, *(c for c in judged.columns if c not in first))
 
 
 def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import functools
-
 import numpy as np
 
 _U = np.uint64
@@ -21,16 +19,23 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> _U(31))
 
 
-@functools.lru_cache(maxsize=4)
-def _powers(base: int, log_size: int) -> np.ndarray:
-    out = np.full(1 << log_size, base, _U)
-    out[0] = 1
-    return np.multiply.accumulate(out)
+#: A plain dictionary, which is sent to workers along with the functions that use it.
+_POWERS: dict[int, np.ndarray] = {}
+
+
+def _powers(base: int, size: int) -> np.ndarray:
+    """At least ``size`` powers of ``base``, kept for later batches."""
+    known = _POWERS.get(base)
+    if known is None or len(known) < size:
+        out = np.full(1 << size.bit_length(), base, _U)
+        out[0] = 1
+        known = _POWERS[base] = np.multiply.accumulate(out)
+    return known
 
 
 def rolling_sums(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Sums from which the hash of any slice follows: (sums[end] - sums[start]) * shift[start]."""
-    size = max(len(codes), 1).bit_length()
+    size = max(len(codes), 1)
     sums = np.zeros(len(codes) + 1, _U)
     np.cumsum(codes * _powers(_BASE, size)[: len(codes)], out=sums[1:])
     return sums, _powers(pow(_BASE, -1, 1 << 64), size)

@@ -8,8 +8,9 @@ per Python worker and looked up afterwards.
 
 from __future__ import annotations
 
-import functools
 import re
+import sys
+from types import ModuleType
 
 import numpy as np
 
@@ -45,7 +46,9 @@ class PieceTokenizer:
         if kind not in (WORDS, SPACED):
             raise ValueError(f"kind must be {WORDS!r} or {SPACED!r}, not {kind!r}")
         self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
+        names = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
+        #: Names of added tokens, such as an end mark, have ids of their own wherever a text holds them.
+        self._added = re.compile("|".join(map(re.escape, names)) or r"(?!)")
         self._model = self._tokenizer.model
         self._kind = kind
         self.dtype = np.dtype("<u2" if self._tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
@@ -87,7 +90,7 @@ class PieceTokenizer:
         other = []
         for piece in {p for pieces in split for p in pieces if p not in cache}:
             text = self._text(piece)
-            if _ATOMS.fullmatch(text):
+            if _ATOMS.fullmatch(text) and not self._added.search(text):
                 cache[piece] = b"".join([self._atom(a) for a in _ATOM.findall(text)])
             else:
                 other.append(piece)
@@ -99,10 +102,16 @@ class PieceTokenizer:
         return [b"".join([cache[p] for p in pieces]) + self._end for pieces in split]
 
 
-@functools.lru_cache(maxsize=2)
 def piece_tokenizer(definition: str, kind: str, end_id: int) -> PieceTokenizer:
-    """One tokenizer per worker process, so that later tasks find its cache warm."""
-    return PieceTokenizer(definition, kind, end_id)
+    """One tokenizer per worker process, so that later tasks find its cache warm.
+
+    This function is sent to workers by value, so its own globals are new in every task. Modules last.
+    """
+    kept = sys.modules.setdefault("_tessera_tokenizers", ModuleType("_tessera_tokenizers")).__dict__
+    asked = (definition, kind, end_id)
+    if kept.get("asked") != asked:
+        kept.update(asked=asked, tokenizer=PieceTokenizer(*asked))
+    return kept["tokenizer"]
 
 
 def read_definition(path: str) -> str:

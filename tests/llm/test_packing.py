@@ -42,7 +42,7 @@ def test_packer_keeps_limits_and_every_token(seed):
 
 def test_pack_documents(spark, tokenizers_dir):
     path = os.path.join(tokenizers_dir, "word_bpe_49k.json")
-    texts = ["One two, three.", None, "", "word " * 3000, "One two, three.", " \n ", "Ünï 漢字 it's 12"]
+    texts = ["One two, three.", None, "", "word " * 3000, "One two, three.", " \n ", "Ünï 漢字 it's 12", "x<|endoftext|>y <|endoftext|>"]
     rows = [(i if i != 6 else None, t, "x") for i, t in enumerate(texts)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, sequence_id string").repartition(2)
     out = pack_examples(docs, path, end_id=2, limits=Limits(tokens=256, slack=0), keep_ids=True).collect()

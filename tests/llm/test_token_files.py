@@ -35,8 +35,8 @@ def test_coder_learns_repeats():
 
 def test_files_round_trip(spark, scratch, tokenizers_dir):
     path = os.path.join(tokenizers_dir, "byte_bpe_50k.json")
-    texts = ["b b b", None, "", "ab  cd\n\nef 12 it's", "long text " * 9000, "b b b", "漢字 é", " x", "x "]
-    ids = [9, 3, None, 1, 5, 5, 7, 2, 8]
+    texts = ["b b b", None, "", "ab  cd\n\nef 12 it's", "long text " * 9000, "b b b", "漢字 é", " x", "x ", "a <|endoftext|> b<|endoftext|>"]
+    ids = [9, 3, None, 1, 5, 5, 7, 2, 8, 10]
     docs = spark.createDataFrame(list(zip(ids, texts, ids)), "doc_id long, text string, part long").repartition(3)
     out = os.path.join(scratch, "token-files")
     write_token_files(docs, out, path, end_id=2, block_ids=500)
