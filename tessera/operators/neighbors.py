@@ -226,3 +226,82 @@ def top_n_accuracy(ranked: DataFrame, ns=(1, 5), target: str = "label", preds: s
     return summary.select("num_queries", stacked.alias("s")).select(
         F.col("s.n").cast("int").alias("n"), "num_queries", "s.accuracy"
     )
+
+
+def _squared_distances(q: np.ndarray, c: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """As :func:`exact_distances`, squared: the order of rows is the same and needs no roots."""
+    step = max(1, _CHUNK_ELEMENTS // max(1, c.size))
+    for start in range(0, len(q), step):
+        diff = q[start : start + step, None, :] - c[None, :, :]
+        yield start, np.einsum("ijk,ijk->ij", diff, diff)
+
+
+def _nearest_own(queries: pd.DataFrame, candidates: pd.DataFrame) -> pd.DataFrame:
+    """Per query, its nearest candidate with its own label."""
+    out = []
+    if len(queries) and len(candidates):
+        ids, labels = candidates["id"].to_numpy(), candidates["label"].to_numpy()
+        order = np.argsort(ids, kind="stable")  # the first of equal distances has the smallest id
+        ids, labels, vectors = ids[order], labels[order], _matrix(candidates["embedding"])[order]
+        for start, squares in _squared_distances(_matrix(queries["embedding"]), vectors):
+            part = queries.iloc[start : start + len(squares)]
+            own = (labels == part["label"].to_numpy()[:, None]) & (ids != part["id"].to_numpy()[:, None])
+            squares = np.where(own, squares, np.inf)
+            place = squares.argmin(axis=1)
+            near = squares[np.arange(len(part)), place]
+            found = pd.DataFrame({"id": part["id"].to_numpy(), "square": near, "own_id": ids[place]})
+            out.append(found[np.isfinite(near)])
+    return pd.concat(out) if out else pd.DataFrame({"id": [], "square": [], "own_id": []})
+
+
+def _nearer_labels(most: int):
+    """Per query, up to ``most`` labels with a candidate before the query's nearest own one."""
+
+    def find(queries: pd.DataFrame, candidates: pd.DataFrame) -> pd.DataFrame:
+        query, label = [], []
+        if len(queries) and len(candidates):
+            ids, labels = candidates["id"].to_numpy(), candidates["label"].to_numpy()
+            for start, squares in _squared_distances(_matrix(queries["embedding"]), _matrix(candidates["embedding"])):
+                part = queries.iloc[start : start + len(squares)]
+                least, own_id = part["square"].to_numpy()[:, None], part["own_id"].to_numpy()[:, None]
+                nearer = (squares < least) | ((squares == least) & (ids < own_id))
+                nearer &= labels != part["label"].to_numpy()[:, None]
+                for row in np.flatnonzero(nearer.any(axis=1)):
+                    found = pd.unique(labels[nearer[row]])[:most]
+                    query.append(np.full(len(found), part["id"].iloc[row]))
+                    label.append(found)
+        return pd.DataFrame({"id": np.concatenate(query), "label": np.concatenate(label)}) if query else pd.DataFrame({"id": [], "label": []})
+
+    return find
+
+
+def accuracy_between(queries: DataFrame, candidates: DataFrame, ns=(1, 5), block_rows: int = 2048) -> DataFrame:
+    """How often a query's own label is among the first ``n`` labels of the candidates nearest to it.
+
+    Both tables are ``(id, label, embedding)``. Rows with a query's id are left out; ties go to
+    the smaller id. Nothing is ranked: a first pass finds each query's nearest candidate with its
+    own label, a second one counts the other labels that come before it. A query without such a
+    candidate never hits. Returns ``n, num_queries, accuracy``, null without queries.
+    """
+    left, right = (F.lit(block_count(rows.count(), block_rows)) for rows in (queries, candidates))
+    block = lambda count: F.pmod(F.xxhash64("id"), count).cast("int")
+    every = lambda count: F.explode(F.sequence(F.lit(0), count - 1))
+    by = ["query_block", "block"]
+    placed = candidates.select(every(left).alias(by[0]), block(right).alias(by[1]), *_fresh()).groupBy(*by)
+
+    def met(rows: DataFrame, *more: str):
+        return rows.select(block(left).alias(by[0]), every(right).alias(by[1]), *_fresh(("id", "label", "embedding", *more))).groupBy(*by)
+
+    own = met(queries).cogroup(placed).applyInPandas(_nearest_own, "id long, square double, own_id long")
+    own = own.groupBy("id").agg(F.min(F.struct("square", "own_id")).alias("own")).select("id", "own.*")
+    known = queries.join(own, "id")
+    nearer = met(known, "square", "own_id").cogroup(placed).applyInPandas(_nearer_labels(max(ns)), "id long, label long")
+    before = nearer.groupBy("id").agg(F.count_distinct("label").alias("before"))
+    place = F.when(F.col("own_id").isNotNull(), F.coalesce("before", F.lit(0)))
+    places = queries.select("id").join(own, "id", "left").join(before, "id", "left").select(place.alias("place"))
+    shares = F.array(*(
+        F.struct(F.lit(n).alias("n"), F.avg(F.coalesce(F.col("place") < n, F.lit(False)).cast("double")).alias("accuracy")) for n in ns
+    ))
+    return places.agg(F.count(F.lit(1)).alias("num_queries"), shares.alias("shares")).select(
+        F.explode("shares").alias("share"), "num_queries"
+    ).select("share.n", "num_queries", "share.accuracy")

@@ -2,20 +2,24 @@
 
 The network maps a stored embedding through Linear-ReLU-Linear-ReLU-Linear
 to a vector of the same width. Each epoch draws fresh triplets on Spark
-(:func:`tessera.plans.faces.sample_triplets`), cuts them into batches in
-anchor order, and for every batch an executor task computes the triplet
-losses, keeps the hardest ``n_hardest``, and returns their mean loss and the
-gradient of that mean. The driver holds only the parameters and applies the
-Adam step, the reduce-on-plateau learning-rate rule and the best-weights
-rule; validation triplets are scored without mining in one job per epoch.
-
-Steps are sequential by nature (each batch sees the weights updated by the
-one before), so the work per Spark job is one bounded batch.
+(:func:`tessera.plans.faces.sample_triplets`) and cuts them into batches in
+anchor order.
+
+An epoch is one Spark job. Its batches are dealt to a few replicas of the
+network, one per task. Each replica goes through its batches on its own: it
+keeps the hardest ``n_hardest`` triplets of a batch and takes an Adam step on
+their mean loss. Afterwards the replicas' weights and moments are averaged, by
+the number of steps each took. A second job scores validation triplets without
+mining, for the reduce-on-plateau learning-rate rule and the best-weights rule.
+
+So the number of jobs depends on the epochs alone, a task holds one batch at a
+time, and the driver sees one set of parameters per replica.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from collections.abc import Iterator
+from dataclasses import dataclass, field, replace
 
 import numpy as np
 import pandas as pd
@@ -34,9 +38,6 @@ class Projection:
     weights: list[np.ndarray]
     biases: list[np.ndarray]
 
-    def copy(self) -> Projection:
-        return Projection([w.copy() for w in self.weights], [b.copy() for b in self.biases])
-
     def flat(self) -> np.ndarray:
         return np.concatenate([a.ravel() for pair in zip(self.weights, self.biases) for a in pair])
 
@@ -158,45 +159,69 @@ class Plateau:
             self.bad = 0
 
 
-STEP_SCHEMA = T.StructType(
-    [
-        T.StructField("batch", T.LongType()),
-        T.StructField("loss", T.DoubleType()),
-        T.StructField("acc_1", T.DoubleType()),
-        T.StructField("acc_5", T.DoubleType()),
-        T.StructField("grad", T.ArrayType(T.DoubleType())),
-    ]
-)
+#: A row per batch, and from each replica one with its number of steps and its final state.
+STEP_SCHEMA = "batch long, loss double, acc_1 double, acc_5 double, steps int, state array<double>"
 
 
 def _vecs(series: pd.Series) -> np.ndarray:
     return np.stack([np.asarray(v, dtype=np.float64) for v in series])
 
 
-def _batch_kernel(p: Projection, n_hardest: int | None, margin: float, with_grad: bool):
-    def kernel(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("anchor_id")
-        loss, grad, keep, (ya, yp, yn) = triplet_objective(
-            p, _vecs(pdf["anchor_vec"]), _vecs(pdf["positive_vec"]), _vecs(pdf["negative_vec"]), n_hardest, margin
-        )
-        labels = np.concatenate([pdf[c].to_numpy()[keep] for c in ("anchor_label", "positive_label", "negative_label")])
-        vecs = np.concatenate([ya[keep], yp[keep], yn[keep]])
-        accs = faces.leave_one_out_accuracy(vecs, labels, (1, 5), exact=False)
-        return pd.DataFrame(
-            {
-                "batch": [int(pdf["batch"].iloc[0])],
-                "loss": [loss],
-                "acc_1": [accs[1]],
-                "acc_5": [accs[5]],
-                "grad": [grad.flat() if with_grad else np.zeros(0)],
-            }
-        )
+def _scored(p: Projection, batch: pd.DataFrame, n_hardest: int | None, margin: float) -> tuple[pd.DataFrame, Projection]:
+    """A batch's loss and accuracies as a row, and the gradient of the loss."""
+    batch = batch.sort_values("anchor_id")
+    vectors = [_vecs(batch[f"{role}_vec"]) for role in faces.ROLES]
+    loss, gradient, keep, projected = triplet_objective(p, *vectors, n_hardest, margin)
+    labels = np.concatenate([batch[f"{role}_label"].to_numpy()[keep] for role in faces.ROLES])
+    accuracy = faces.leave_one_out_accuracy(np.concatenate([y[keep] for y in projected]), labels, (1, 5), exact=False)
+    row = {"batch": int(batch["batch"].iloc[0]), "loss": loss, "acc_1": accuracy[1], "acc_5": accuracy[5], "steps": 0, "state": None}
+    return pd.DataFrame([row]), gradient
+
+
+def _whole_batches(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Frames sorted by batch, joined and cut so that each holds one batch."""
+    held: list[pd.DataFrame] = []
+    for frame in frames:
+        for number, part in frame.groupby("batch"):
+            if held and held[0]["batch"].iloc[0] != number:
+                yield pd.concat(held)
+                held = []
+            held.append(part)
+    if held:
+        yield pd.concat(held)
+
+
+def _replica(start: Projection, optimiser: Adam, n_hardest: int, margin: float):
+    """Train a copy of the network on the batches of one task."""
+
+    def train(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        params, own = start, replace(optimiser)
+        for batch in _whole_batches(frames):
+            row, gradient = _scored(params, batch, n_hardest, margin)
+            params = params.unflat(own.step(params.flat(), gradient.flat()))
+            yield row
+        if own.t > optimiser.t:
+            state = np.concatenate([params.flat(), own.m, own.v])
+            yield pd.DataFrame([{"steps": own.t - optimiser.t, "state": state}]).reindex(columns=row.columns)
+
+    return train
+
+
+def _judge(params: Projection, margin: float):
+    return lambda batch: _scored(params, batch, None, margin)[0]
 
-    return kernel
 
+def _averaged(params: Projection, optimiser: Adam, replicas: list) -> Projection:
+    """The mean of the replicas' weights; their mean moments go to ``optimiser``."""
+    steps = [r["steps"] for r in replicas]
+    state = np.average([r["state"] for r in replicas], axis=0, weights=steps)
+    flat, optimiser.m, optimiser.v = np.split(state, 3)
+    optimiser.t += max(steps)
+    return params.unflat(flat)
 
-def epoch_batches(embeddings: DataFrame, split: str, seed: int, epochs, batch_size: int) -> DataFrame:
-    """Fresh triplets of every epoch with vectors, labels and batch number, materialised once.
+
+def epoch_triplets(embeddings: DataFrame, split: str, seed: int, epochs, batch_size: int) -> DataFrame:
+    """Fresh triplets of every epoch as ids with their batch number, written once.
 
     Draws depend only on (seed, epoch, id), not on the weights, so all
     epochs are sampled in one pass. Anchors are the same every epoch, so
@@ -205,19 +230,8 @@ def epoch_batches(embeddings: DataFrame, split: str, seed: int, epochs, batch_si
     triplets = faces.sample_triplet_epochs(embeddings, split, seed, list(epochs))
     anchors = triplets.where(F.col("epoch") == int(list(epochs)[0])).select("anchor_id", "positive_id", "negative_id")
     batches = faces.assign_batches(anchors, batch_size).select("anchor_id", "batch")
-    t = triplets.join(batches, "anchor_id")
-    for role in faces.ROLES:
-        t = t.join(
-            embeddings.select(F.col("id").alias(f"{role}_id"), F.col("label").alias(f"{role}_label"),
-                              F.col("embedding").alias(f"{role}_vec")),
-            f"{role}_id",
-        )
-    # Written once, partitioned by epoch and sorted by batch: a step reads one epoch's files
-    # and skips row groups of other batches.
     path = scratch_path(embeddings.sparkSession, f"triplets-{split}")
-    t.repartition("epoch", "batch").sortWithinPartitions("epoch", "batch", "anchor_id").write.partitionBy(
-        "epoch"
-    ).parquet(path)
+    triplets.join(batches, "anchor_id").repartition("epoch").write.partitionBy("epoch").parquet(path)
     return embeddings.sparkSession.read.parquet(path)
 
 
@@ -240,71 +254,44 @@ def fit_projection(
     margin: float = 1.0,
     train_split: str = "train",
     val_split: str = "val",
+    replicas: int = 16,
+    least_batches: int = 8,
 ) -> TrainingResult:
-    """Train the projection; keep the weights of the epoch with the lowest validation loss."""
+    """Train the projection; keep the weights of the epoch with the lowest validation loss.
+
+    At most ``replicas`` copies train side by side, with ``least_batches`` batches an epoch each on average.
+    With one copy, this is ordinary training, batch after batch.
+    """
     emb = durable(embeddings.select("id", "label", "split", "embedding"))
     width = len(emb.select("embedding").first()["embedding"])
     params = init_projection(width, hidden or 2 * width, seed)
     opt, plateau = Adam(lr=lr), Plateau()
-    best, best_epoch, best_loss = params.copy(), -1, float("inf")
+    best, best_epoch, best_loss = params, -1, float("inf")
     history: list[dict] = []
-    train_all = epoch_batches(emb, train_split, seed, range(epochs), batch_size)
-    val_all = epoch_batches(emb, val_split, seed, range(epochs), batch_size)
-    num_batches = train_all.select(F.max("batch")).first()[0]
-    batches = [] if num_batches is None else list(range(num_batches + 1))
-
-    def step_rows(epoch: int, b: int, p: Projection) -> DataFrame:
-        # One bounded batch per step: a single task, no shuffle.
-        step = _batch_kernel(p, n_hardest, margin, True)
-        return (
-            train_all.where((F.col("epoch") == epoch) & (F.col("batch") == b))
-            .coalesce(1)
-            .mapInPandas(lambda it, step=step: (step(pdf) for pdf in [pd.concat(list(it))] if len(pdf)), STEP_SCHEMA)
-            .withColumn("_kind", F.lit("train"))
-        )
-
-    def val_rows(epoch: int, p: Projection) -> DataFrame:
-        return (
-            val_all.where(F.col("epoch") == epoch)
-            .groupBy("batch").applyInPandas(_batch_kernel(p, None, margin, False), STEP_SCHEMA)
-            .withColumn("_kind", F.lit("val"))
-        )
-
-    def finish(epoch: int, step_logs: list, scored: list) -> None:
-        nonlocal best, best_epoch, best_loss
-        val_logs = [(r["loss"], r["acc_1"], r["acc_5"]) for r in scored]
-        for split, logs in (("train", step_logs), ("val", val_logs)):
+    train_ids = epoch_triplets(emb, train_split, seed, range(epochs), batch_size)
+    val_ids = epoch_triplets(emb, val_split, seed, range(epochs), batch_size)
+    batches = (train_ids.select(F.max("batch")).first()[0] or 0) + 1
+    copies = max(1, min(replicas, batches // least_batches))
+
+    def gathered(ids: DataFrame, epoch: int) -> DataFrame:
+        own = ids.where(F.col("epoch") == epoch)
+        return faces.gather_triplets(own, emb).join(own.select("anchor_id", "batch"), "anchor_id")
+
+    for epoch in range(epochs):
+        dealt = gathered(train_ids, epoch).repartition(copies, "batch").sortWithinPartitions("batch")
+        rows = dealt.mapInPandas(_replica(params, opt, n_hardest, margin), STEP_SCHEMA).collect()
+        trained = [r for r in rows if r["state"]]
+        if trained:
+            params = _averaged(params, opt, trained)
+        judged = gathered(val_ids, epoch).groupBy("batch").applyInPandas(_judge(params, margin), STEP_SCHEMA).collect()
+        for split, logs in (("train", [r for r in rows if not r["state"]]), ("val", judged)):
             if logs:
-                arr = np.asarray(logs, dtype=float)
-                history.append({"epoch": epoch, "split": split, "loss": float(arr[:, 0].mean()),
-                                "acc_1": float(arr[:, 1].mean()), "acc_5": float(arr[:, 2].mean()),
-                                "learning_rate": opt.lr, "num_batches": len(logs)})
-        val_loss = float(np.mean([v[0] for v in val_logs])) if val_logs else float("inf")
+                means = {c: float(np.mean([r[c] for r in logs])) for c in ("loss", "acc_1", "acc_5")}
+                history.append({"epoch": epoch, "split": split, **means, "learning_rate": opt.lr, "num_batches": len(logs)})
+        val_loss = float(np.mean([r["loss"] for r in judged])) if judged else float("inf")
         if val_loss < best_loss:
-            best, best_epoch, best_loss = params.copy(), epoch, val_loss
+            best, best_epoch, best_loss = params, epoch, val_loss
         plateau.step(val_loss, opt)
-
-    # Validation of an epoch and the first step of the next use the same weights,
-    # so they run as one job.
-    pending: tuple[int, list] | None = None
-    for epoch in range(epochs):
-        step_logs: list = []
-        for i, b in enumerate(batches):
-            job = step_rows(epoch, b, params)
-            if i == 0 and pending is not None:
-                job = job.unionByName(val_rows(pending[0], params))
-            rows = job.collect()
-            if i == 0 and pending is not None:
-                finish(pending[0], pending[1], [r for r in rows if r["_kind"] == "val"])
-                pending = None
-            for row in (r for r in rows if r["_kind"] == "train"):
-                params = params.unflat(opt.step(params.flat(), np.asarray(row["grad"])))
-                step_logs.append((row["loss"], row["acc_1"], row["acc_5"]))
-        if pending is not None:
-            finish(pending[0], pending[1], val_rows(pending[0], params).collect())
-        pending = (epoch, step_logs)
-    if pending is not None:
-        finish(pending[0], pending[1], val_rows(pending[0], params).collect())
     return TrainingResult(best, best_epoch, best_loss, history)
 
 

@@ -101,6 +101,15 @@ SCHEMAS: dict[str, T.StructType] = {
             T.StructField("embedding", T.ArrayType(T.FloatType(), True), True),
         ]
     ),
+    # People of whom no other face table has an image.
+    "unseen_face_embeddings": T.StructType(
+        [
+            T.StructField("id", T.LongType(), True),
+            T.StructField("image", T.StringType(), True),
+            T.StructField("label", T.LongType(), True),
+            T.StructField("embedding", T.ArrayType(T.FloatType(), True), True),
+        ]
+    ),
 }
 
 

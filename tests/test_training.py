@@ -3,8 +3,9 @@
 import numpy as np
 import pytest
 
+from tessera.jobs import training as jobs
 from tessera.plans import faces, training
-from tessera.sources.tables import SCHEMAS
+from tessera.sources.tables import SCHEMAS, read_table
 
 
 def test_gradient_matches_finite_differences():
@@ -60,3 +61,63 @@ def test_training_separates_clusters(spark):
     before = {r.n: r.accuracy for r in faces.retrieval_accuracy(emb, "val").collect()}
     after = {r.n: r.accuracy for r in faces.retrieval_accuracy(training.project(emb, result.best), "val").collect()}
     assert after[1] > before[1]
+
+
+def clustered(spark, n=600):
+    """Vectors of 10 made-up people."""
+    rng = np.random.default_rng(8)
+    centres = rng.normal(size=(10, 6))
+    rows = [(i, f"{i}.jpg", i % 10, "val" if i % 7 == 0 else "train", (centres[i % 10] + rng.normal(size=6)).tolist()) for i in range(n)]
+    return spark.createDataFrame(rows, SCHEMAS["face_embeddings"])
+
+
+def jobs_of(spark, batch_size):
+    spark.sparkContext.setJobGroup(f"fit-{batch_size}", "")
+    result = training.fit_projection(clustered(spark), epochs=3, batch_size=batch_size, n_hardest=20, lr=3e-3, hidden=8, least_batches=2)
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup(f"fit-{batch_size}")
+    spark.sparkContext.setJobGroup("", "")
+    return len(jobs), result
+
+
+def test_replicas_learn_and_jobs_do_not_grow_with_batches(spark):
+    few, one_copy = jobs_of(spark, 400)
+    many, copies = jobs_of(spark, 32)
+    assert [h["num_batches"] for h in copies.history if h["split"] == "train"] == [17] * 3
+    assert abs(many - few) <= 6  # stages planned anew at run time count as jobs, whatever the batches
+    losses = [h["loss"] for h in copies.history if h["split"] == "val"]
+    assert losses[-1] < losses[0]
+
+
+def test_average_weighs_replicas_by_steps():
+    start = training.init_projection(2, 3)
+    optimiser, size = training.Adam(), len(start.flat())
+    rows = [{"steps": 1, "state": [1.0] * 3 * size}, {"steps": 3, "state": [5.0] * 3 * size}]
+    assert (training._averaged(start, optimiser, rows).flat() == 4.0).all()
+    assert (optimiser.m == 4.0).all() and optimiser.t == 3
+
+
+def test_batches_are_cut_from_any_frames():
+    frame = training.pd.DataFrame({"batch": [1, 1, 2, 2, 2, 5]})
+    for cuts in ([], [1], [2], [1, 3, 4]):
+        frames = np.split(np.arange(6), cuts)
+        found = training._whole_batches(frame.iloc[rows] for rows in frames)
+        assert [b["batch"].tolist() for b in found] == [[1, 1], [2, 2, 2], [5]]
+
+
+def test_jobs(spark, sf_small, scratch):
+    settings = {"epochs": 2, "batch_size": 64, "n_hardest": 40}
+    folder = f"{scratch}/projection"
+    compared = {(r["stage"], r["n"]): r["accuracy"] for r in jobs.compare_retrieval_accuracy(spark, sf_small, folder=folder, **settings).collect()}
+    stored = faces.retrieval_accuracy(read_table(spark, sf_small, "face_embeddings"))
+    assert {r["n"]: r["accuracy"] for r in stored.collect()} == {n: compared["before", n] for n in (1, 5)}
+    assert compared["after", 1] <= compared["after", 5] <= 1
+    epochs = jobs.projection_epoch_metrics(spark, sf_small, **settings).drop("learning_rate").collect()
+    assert epochs == spark.read.parquet(f"{folder}/epochs").drop("learning_rate").orderBy("epoch", "split").collect()
+    losses = {r["epoch"]: r["loss"] for r in epochs if r["split"] == "val"}
+    (best,) = jobs.best_projection_epoch(spark, sf_small, **settings).collect()
+    assert best == min(((e, loss) for e, loss in losses.items()), key=lambda x: x[1])
+    weights = jobs.fit_face_projection(spark, sf_small, **settings)
+    assert weights.exceptAll(spark.read.parquet(f"{folder}/weights")).count() == 0
+    mapped = jobs.project_embeddings(spark, sf_small, **settings)
+    learned = training.load_projection(spark, f"{folder}/weights")
+    assert mapped.exceptAll(training.project(read_table(spark, sf_small, "face_embeddings"), learned)).count() == 0
