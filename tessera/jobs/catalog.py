@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.plans import catalog as plans
+from tessera.plans import collaboration
 from tessera.sources.catalog_store import analyze_table, qualified, write_bucketed
 from tessera.sources.tables import read_table
 
@@ -167,3 +168,8 @@ def all_director_collaborations(spark: SparkSession, data_dir: str, database: st
 
 def genre_rating_distribution(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
     return plans.genre_rating_distribution(load_catalog(spark, data_dir, database))
+
+
+def collaboration_distance(spark: SparkSession, data_dir: str, person: str = "nm3000007") -> DataFrame:
+    """Steps of working together between one person and everybody who can be reached."""
+    return collaboration.collaboration_distance(read_table(spark, data_dir, "title_principals_raw"), person)

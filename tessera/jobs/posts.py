@@ -1,7 +1,7 @@
 """Channel-post jobs bound to a folder of Parquet tables.
 
-Inputs: ``posts_train``, ``posts_test``, ``channels`` and, for language
-profiles, ``documents`` (labelled prose with a ``lang`` code).
+Inputs: ``posts_train``, ``posts_test``, ``channels`` and, to learn the
+languages of posts, ``language_samples``.
 """
 
 from __future__ import annotations
@@ -9,8 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.operators.language import LanguageModel
 from tessera.plans import posts as plans
-from tessera.session import durable
+from tessera.plans import reposts, validation
+from tessera.session import durable, scratch_path
 from tessera.sources.tables import read_table
 
 
@@ -18,8 +20,29 @@ def _posts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, data_dir, "posts_train"), read_table(spark, data_dir, "posts_test")
 
 
-def language_model(spark: SparkSession, data_dir: str):
-    return plans.learn_languages(read_table(spark, data_dir, "documents"))
+#: Where this process saved the detector of each set of labelled prose.
+_DETECTORS: dict[tuple, str] = {}
+
+
+def language_model(spark: SparkSession, data_dir: str) -> LanguageModel:
+    """The language detector, learned once from the labelled prose and loaded by every later job.
+
+    Prose that was written anew since is learned anew.
+    """
+    samples = read_table(spark, data_dir, "language_samples")
+    state = samples.agg(F.max("_metadata.file_modification_time"), F.count(F.lit(1))).first()
+    version = (spark.sparkContext.applicationId, data_dir, *state)
+    if version not in _DETECTORS:
+        path = scratch_path(spark, "language-detector")
+        plans.learn_languages(samples.where("split = 'train'")).save(path)
+        _DETECTORS[version] = path
+    return LanguageModel.load(_DETECTORS[version])
+
+
+def validate_language_detector(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per language, how many held-out texts the detector of the post jobs names rightly."""
+    held_out = read_table(spark, data_dir, "language_samples").where("split = 'val'")
+    return plans.detection_report(held_out, language_model(spark, data_dir))
 
 
 def post_history_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,3 +146,23 @@ def channel_weekly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     train, test = _posts(spark, data_dir)
     keys = plans.tag_posts(train, test, ["id", "channel_id", "date"])
     return plans.weekly_activity(keys, plans.training_targets(train))
+
+
+def channel_growth_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly activity of each channel and its change against the week before."""
+    return plans.weekly_growth(channel_weekly_activity(spark, data_dir))
+
+
+def trace_reposts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Posts whose text another channel published first, with that post and the delay."""
+    train, test = _posts(spark, data_dir)
+    return reposts.trace_reposts(plans.tag_posts(train, test, ["id", "channel_id", "date", "text"]))
+
+
+def validate_views_model(spark: SparkSession, data_dir: str, alpha: float = 1.0) -> DataFrame:
+    """Errors of the view regression, and of always predicting the mean, on posts they have not seen."""
+    features = durable(post_feature_table(spark, data_dir))
+    encoded = plans.encode_features(features, plans.fit_language_codes(features))
+    rows = encoded.where((F.col("split") == "train") & F.col("transformed_views").isNotNull())
+    predicted = validation.cross_validated(rows, list(plans.FEATURES), "transformed_views", alpha=alpha)
+    return validation.error_report(predicted, "transformed_views")

@@ -1,10 +1,11 @@
 """Language detection from character n-gram profiles learned on labelled prose.
 
-A multinomial naive Bayes model over hashed character trigrams, fitted and
+A multinomial naive Bayes model over hashed pairs of letters, fitted and
 applied with Spark MLlib, so both training and scoring are distributed and
 stay in the JVM (no Python UDF). The model size is fixed by its parameters
 (``num_features`` x number of languages), never by the data volume, and
-every character of every text is scored.
+every letter of every text is scored. A few hundred short texts are enough to
+learn from.
 """
 
 from __future__ import annotations
@@ -22,6 +23,12 @@ from tessera.operators.relational import spread
 # Code returned for NULL or empty text.
 NO_TEXT = "nan"
 
+#: Characters of a text in lower case, without links, and with one space for anything between letters.
+_CHARS = (
+    "split(regexp_replace(regexp_replace(lower(`{}`), '\\\\S*(http|t[.]me)\\\\S*', ' '), "
+    "'[^\\\\p{{L}}]+', ' '), '')"
+)
+
 
 @dataclass
 class LanguageModel:
@@ -34,11 +41,18 @@ class LanguageModel:
     def languages(self) -> list[str]:
         return list(self.model.stages[0].labels)
 
+    def save(self, path: str) -> None:
+        """Write the model to a new folder, from which :meth:`load` reads it in any session."""
+        self.model.save(path)
+
+    @classmethod
+    def load(cls, path: str) -> LanguageModel:
+        return cls(PipelineModel.load(path))
+
 
 def _feature_stages(text_col: str, n: int, num_features: int) -> list:
     return [
-        # Every character becomes a token (white space included), lower-cased.
-        SQLTransformer(statement=f"SELECT *, split(lower(`{text_col}`), '') AS _chars FROM __THIS__"),
+        SQLTransformer(statement=f"SELECT *, {_CHARS.format(text_col)} AS _chars FROM __THIS__"),
         NGram(n=n, inputCol="_chars", outputCol="_grams"),
         HashingTF(inputCol="_grams", outputCol="_features", numFeatures=num_features),
     ]
@@ -48,11 +62,15 @@ def fit_language_model(
     docs: DataFrame,
     text_col: str = "text",
     label_col: str = "lang",
-    n: int = 3,
-    num_features: int = 1 << 16,
-    smoothing: float = 1.0,
+    n: int = 2,
+    num_features: int = 1 << 14,
+    smoothing: float = 0.02,
 ) -> LanguageModel:
-    """Learn per-language trigram profiles from ``docs(text, lang)``."""
+    """Learn per-language profiles of letter pairs from ``docs(text, lang)``.
+
+    ``smoothing`` is added to every feature's count. It has to stay small against the text of the
+    rarest language, or that language loses to those with more text.
+    """
     train = docs.where(F.col(text_col).isNotNull() & (F.length(text_col) > 0) & F.col(label_col).isNotNull())
     train = spread(train.select(text_col, label_col)).cache()
     stages = [StringIndexer(inputCol=label_col, outputCol="_label", stringOrderType="alphabetAsc")]
@@ -76,7 +94,7 @@ def detect_language(
     tmp = "_text_for_lang"
     scored = spread(df).withColumn(tmp, F.coalesce(F.col(text_col), F.lit("")))
     # The same character tokens as the fitted pipeline's first stage, on NULL-free text.
-    scored = scored.withColumn("_chars", F.split(F.lower(F.col(tmp)), ""))
+    scored = scored.withColumn("_chars", F.expr(_CHARS.format(tmp)))
     for stage in stages[1:-1]:
         scored = stage.transform(scored)
     scored = stages[-1].transform(scored)

@@ -110,6 +110,22 @@ def weekly_activity(posts: DataFrame, targets: DataFrame) -> DataFrame:
     )
 
 
+def weekly_growth(weeks: DataFrame) -> DataFrame:
+    """Rows of :func:`weekly_activity` with their change against the calendar week just before.
+
+    A week without posts before counts as 0 posts, but a channel's first week has no change.
+    """
+    before = Window.partitionBy("channel_id").orderBy("week")
+    follows = F.lag("week").over(before) == F.date_sub("week", 7)
+    earlier = lambda column: F.when(follows, F.lag(column).over(before))
+    return weeks.withColumns(
+        {
+            "posts_change": F.when(F.lag("week").over(before).isNotNull(), F.col("num_posts") - F.coalesce(earlier("num_posts"), F.lit(0))),
+            "log_views_change": F.col("mean_log_views") - earlier("mean_log_views"),
+        }
+    )
+
+
 def channel_features(posts: DataFrame, channels: DataFrame) -> DataFrame:
     """Attach channel metadata and the users' activity ratio; anything missing is 0.
 
@@ -244,5 +260,13 @@ def regression_metrics(scored: DataFrame, label: str = "transformed_views", pred
     )
 
 
-def learn_languages(documents: DataFrame) -> LanguageModel:
-    return fit_language_model(documents, "text", "lang")
+def learn_languages(samples: DataFrame) -> LanguageModel:
+    return fit_language_model(samples, "text", "lang")
+
+
+def detection_report(samples: DataFrame, model: LanguageModel) -> DataFrame:
+    """Per language, how many labelled texts there are and how many the model names rightly."""
+    texts = samples.where(F.col("text") != "").select("lang", "text")
+    return detect_language(texts, model, output_col="found").groupBy("lang").agg(
+        F.count(F.lit(1)).alias("num_texts"), F.count_if(F.col("found") == F.col("lang")).alias("num_correct")
+    )

@@ -68,7 +68,15 @@ SCHEMAS: dict[str, T.StructType] = {
     ),
     "posts_train": T.StructType(_POST_FIELDS + [T.StructField("views", T.LongType(), True)]),
     "posts_test": T.StructType(list(_POST_FIELDS)),
-    # Labelled prose used to learn language profiles.
+    # Prose like that of the posts, whose language is known.
+    "language_samples": T.StructType(
+        [
+            T.StructField("sample_id", T.LongType(), True),
+            T.StructField("lang", T.StringType(), True),
+            T.StructField("split", T.StringType(), True),
+            T.StructField("text", T.StringType(), True),
+        ]
+    ),
     "documents": T.StructType(
         [
             T.StructField("doc_id", T.LongType(), True),

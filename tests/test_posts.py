@@ -21,6 +21,8 @@ SQL_BACKED = [
     "duplicate_post_report",
     "posts_without_channel",
     "channel_weekly_activity",
+    "channel_growth_features",
+    "trace_reposts",
 ]
 
 
