@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from tessera.plans import catalog as plans
 from tessera.plans import collaboration
-from tessera.sources.catalog_store import analyze_table, qualified, write_bucketed
+from tessera.sources.catalog_store import publish, qualified
 from tessera.sources.tables import read_table
 
 # Join key, bucket count and partition column of each curated table.
@@ -42,8 +42,6 @@ def load_catalog(spark: SparkSession, data_dir: str, database: str | None = None
         raw = raw_catalog(spark, data_dir)
         return plans.curate_catalog({n: df.select(*plans.QUESTION_COLUMNS.get(n, df.columns)) for n, df in raw.items()})
     tables = {t: spark.table(qualified(database, t)) for t in plans.CURATED_TABLES}
-    # Partition folders cannot tell an empty genre from none. A genre is never NULL, so NULL is the empty one.
-    tables["title_basics"] = tables["title_basics"].withColumn("genre", F.coalesce("genre", F.lit("")))
     keys = read_table(spark, data_dir, "title_basics_raw").select("tconst")
     return plans.FilmCatalog(**tables, title_keys=keys)
 
@@ -54,42 +52,51 @@ def build_film_catalog(spark: SparkSession, data_dir: str, database: str = "film
     Every table is hash-bucketed 4 ways on its join key; title_basics is
     partitioned by genre and title_principals by category. Statistics are
     recorded with ``ANALYZE TABLE`` so the optimizer can size joins, and the
-    reported counts are those statistics. Re-running replaces the tables.
+    reported counts are those statistics. Re-running replaces the tables, each
+    one when its new version is complete.
     """
     cat = plans.curate_catalog(raw_catalog(spark, data_dir))
-    rows = []
-    for table in plans.CURATED_TABLES:
-        key, buckets, part = LAYOUT[table]
-        name = write_bucketed(cat.table(table), table, key, buckets, part, database)
-        rows.append((table, analyze_table(spark, name)["num_rows"]))
+    rows = [(table, publish(cat.table(table), table, *LAYOUT[table], database)[1]["num_rows"]) for table in plans.CURATED_TABLES]
     schema = T.StructType(
         [T.StructField("table_name", T.StringType(), False), T.StructField("num_rows", T.LongType(), False)]
     )
     return spark.createDataFrame(rows, schema)
 
 
-def curate_title_basics(spark: SparkSession, data_dir: str) -> DataFrame:
-    return plans.curate_title_basics(read_table(spark, data_dir, "title_basics_raw"))
+def _published(spark: SparkSession, data_dir: str, table: str, database: str) -> DataFrame:
+    """Curate one raw dump, store it in its layout, and return the stored rows."""
+    curated = getattr(plans, f"curate_{table}")(read_table(spark, data_dir, f"{table}_raw"))
+    return publish(curated, table, *LAYOUT[table], database)[0]
 
 
-def curate_title_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return plans.curate_title_ratings(read_table(spark, data_dir, "title_ratings_raw"))
+def curate_title_basics(spark: SparkSession, data_dir: str, database: str = "film_catalog") -> DataFrame:
+    """Titles by genre, stored as table ``title_basics``."""
+    return _published(spark, data_dir, "title_basics", database)
 
 
-def curate_title_crew(spark: SparkSession, data_dir: str) -> DataFrame:
-    return plans.curate_title_crew(read_table(spark, data_dir, "title_crew_raw"))
+def curate_title_ratings(spark: SparkSession, data_dir: str, database: str = "film_catalog") -> DataFrame:
+    """Typed ratings, stored as table ``title_ratings``."""
+    return _published(spark, data_dir, "title_ratings", database)
 
 
-def curate_name_basics(spark: SparkSession, data_dir: str) -> DataFrame:
-    return plans.curate_name_basics(read_table(spark, data_dir, "name_basics_raw"))
+def curate_title_crew(spark: SparkSession, data_dir: str, database: str = "film_catalog") -> DataFrame:
+    """Pairs of directors and writers per title, stored as table ``title_crew``."""
+    return _published(spark, data_dir, "title_crew", database)
 
 
-def curate_title_akas(spark: SparkSession, data_dir: str) -> DataFrame:
-    return plans.curate_title_akas(read_table(spark, data_dir, "title_akas_raw"))
+def curate_name_basics(spark: SparkSession, data_dir: str, database: str = "film_catalog") -> DataFrame:
+    """People, stored as table ``name_basics``."""
+    return _published(spark, data_dir, "name_basics", database)
 
 
-def curate_title_principals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return plans.curate_title_principals(read_table(spark, data_dir, "title_principals_raw"))
+def curate_title_akas(spark: SparkSession, data_dir: str, database: str = "film_catalog") -> DataFrame:
+    """Regional titles, stored as table ``title_akas``."""
+    return _published(spark, data_dir, "title_akas", database)
+
+
+def curate_title_principals(spark: SparkSession, data_dir: str, database: str = "film_catalog") -> DataFrame:
+    """Credits, stored as table ``title_principals``."""
+    return _published(spark, data_dir, "title_principals", database)
 
 
 def rating_cast_rejects(spark: SparkSession, data_dir: str) -> DataFrame:

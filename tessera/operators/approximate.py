@@ -1,13 +1,14 @@
 """Approximate nearest neighbours by inverted-file search.
 
-Rows are clustered with MLlib k-means into a number of cells fixed by a
-parameter (not by the data volume), so the centroid matrix has a proven
-size bound and is shipped with the tasks. Each query probes its
-``probes`` nearest cells; each cell is split into hash sub-blocks of about
-``block_rows`` rows, so no task holds a cell larger than that however the
-data is distributed. Distances inside a cell are exact. Queries that found
-fewer than ``min(k, rows - 1)`` other rows are answered by the exact blocked
-search, so every query returns the full number of rows.
+The square root of the number of rows, chosen by a hash of their ids, serve as
+centres. Each row belongs to the cell of its nearest centre, and each query
+looks only into the cells whose centres are nearest to it. Centres and cells
+both grow with the square root: a billion rows have some 32,000 centres, small
+enough to be sent to all tasks.
+
+How many cells a query has to look into depends on the data, so it is measured:
+the exact neighbours of a few rows tell in which of their cells they lie.
+Nothing depends on how the input is partitioned.
 """
 
 from __future__ import annotations
@@ -16,74 +17,76 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tessera.operators import neighbors
 from tessera.session import durable
 
 
+def nearest_centres(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """All centres from near to far, per vector."""
+    return np.argsort((centres**2).sum(axis=1) - 2 * vectors @ centres.T, axis=1, kind="stable")
+
+
+def measured_probes(rows: DataFrame, tried: DataFrame, centres: np.ndarray, k: int, recall: float, block_rows: int) -> int:
+    """How many cells hold ``recall`` of the exact neighbours of the rows ``tried``, and of their nearest ones."""
+    exact = neighbors.rank_neighbors(neighbors.k_nearest_between(tried, rows, k, block_rows), k)
+    query = tried.select(F.col("id").alias("query_id"), F.col("embedding").alias("query"))
+    near = rows.select(F.col("id").alias("neighbor_id"), "embedding")
+    pairs = exact.join(F.broadcast(query), "query_id").join(near, "neighbor_id").select("rank", "query", "embedding").toPandas()
+    if not len(pairs):
+        return 1
+    cells = nearest_centres(neighbors._matrix(pairs["query"]), centres)
+    own = nearest_centres(neighbors._matrix(pairs["embedding"]), centres)[:, :1]
+    place = (cells == own).argmax(axis=1)
+    nearest = place[pairs["rank"] == 1]
+    return 1 + int(max(np.quantile(p, recall, method="higher") for p in (place, nearest)))
+
+
 def approx_k_nearest(
-    rows: DataFrame,
-    k: int = 5,
-    probes: int = 3,
-    max_cells: int = 1024,
-    rows_per_cell: int = 64,
-    block_rows: int = 2048,
-    seed: int = 0,
+    rows: DataFrame, k: int = 5, recall: float = 0.96, tried_rows: int = 400, block_rows: int = 2048
 ) -> DataFrame:
-    """Approximate ``k`` nearest other rows of each row of ``rows(id, label, embedding)``."""
+    """Approximate ``k`` nearest other rows of each row of ``rows(id, label, embedding)``.
+
+    ``recall`` is the share of true neighbours to aim at, measured with at most
+    ``tried_rows`` rows. Distances are exact. Queries whose cells hold too few
+    rows are answered by the exact search, so each has the full number.
+    """
+    rows = durable(rows.select("id", "label", "embedding"))
     n = rows.count()
-    if n < 2 * rows_per_cell:
-        # Too few rows to be worth clustering: the exact search is cheaper.
+    if not n:
         return neighbors.k_nearest(rows, k, block_rows, n)
-    cells = max(2, min(max_cells, math.ceil(n / rows_per_cell)))
-    vec = rows.withColumn("_v", array_to_vector("embedding"))
-    model = KMeans(k=cells, seed=seed, featuresCol="_v", predictionCol="cell", maxIter=10).fit(vec)
-    centres = np.array([c for c in model.clusterCenters()], dtype=np.float64)
-    probes = min(probes, len(centres))
+    by_hash = rows.orderBy(F.xxhash64("id"), "id")
+    centres = neighbors._matrix(by_hash.limit(math.isqrt(n - 1) + 1).select("embedding").toPandas()["embedding"])
+    # Another hash, so that the rows tried are not the centres themselves.
+    tried = durable(rows.orderBy(F.xxhash64(F.lit(1), "id"), "id").limit(tried_rows))
+    probes = measured_probes(rows, tried, centres, k, recall, block_rows)
 
-    @F.pandas_udf(T.ArrayType(T.IntegerType()))
+    @F.pandas_udf("array<int>")
     def nearest_cells(vectors: pd.Series) -> pd.Series:
-        x = np.stack([np.asarray(v, dtype=np.float64) for v in vectors])
-        d = ((x[:, None, :] - centres[None, :, :]) ** 2).sum(-1)
-        return pd.Series(list(np.argsort(d, axis=1, kind="stable")[:, :probes].astype(np.int32)))
-
-    # Read by four branches below; materialise the probe cells once.
-    placed = durable(rows.withColumn("_cells", nearest_cells("embedding")).withColumn("cell", F.col("_cells")[0]))
-    sizes = placed.groupBy("cell").agg(F.count(F.lit(1)).alias("_size")).select(
-        "cell", F.greatest(F.lit(1), F.ceil(F.col("_size") / F.lit(block_rows))).cast("int").alias("_subs")
-    )
-    # Both sides come from the same rows; give them separate column identities.
-    cands = placed.join(sizes, "cell").select(
-        F.col("cell").alias("cell"), F.pmod(F.xxhash64("id"), F.col("_subs")).cast("int").alias("_sub"),
-        *[F.col(c).alias(c) for c in ("id", "label", "embedding")],
-    )
-    queries = (
-        placed.select("id", "label", "embedding", F.explode("_cells").alias("cell"))
-        .join(sizes, "cell")
-        .select(
-            F.col("cell").alias("cell"), F.explode(F.sequence(F.lit(0), F.col("_subs") - 1)).alias("_sub"),
-            *[F.col(c).alias(c) for c in ("id", "label", "embedding")],
-        )
-    )
-    partial = (
-        queries.groupBy("cell", "_sub")
-        .cogroup(cands.groupBy("cell", "_sub"))
-        .applyInPandas(neighbors._top_rows(k), neighbors.NEIGHBOR_SCHEMA)
-        .dropDuplicates(["query_id", "neighbor_id"])
-    )
-    found = neighbors.rank_neighbors(partial, k)
-    want = min(k, n - 1)
-    short = (
-        found.groupBy("query_id").agg(F.count(F.lit(1)).alias("_got"))
-        .where(F.col("_got") >= want)
-        .select(F.col("query_id").alias("id"))
-    )
-    missing = rows.join(short, "id", "left_anti")
+        found = [
+            nearest_centres(neighbors._matrix(vectors.iloc[at : at + 1000]), centres)[:, :probes].astype(np.int32)
+            for at in range(0, len(vectors), 1000)
+        ]
+        return pd.Series([cells for part in found for cells in part])
+
+    placed = durable(rows.withColumn("cells", nearest_cells("embedding")))
+    columns = ["id", "label", "embedding"]
+    asked = placed.select(F.explode("cells").alias("cell"), *columns)
+    held = placed.select(F.get("cells", F.lit(0)).alias("cell"), *columns)
+    blocks = lambda df, name: df.groupBy("cell").agg(F.ceil(F.count(F.lit(1)) / block_rows).alias(name))
+    # A large cell, or one that many queries look into, is searched block by block.
+    sizes = durable(blocks(held, "held").join(blocks(asked, "asked"), "cell"))
+    part = lambda count: F.pmod(F.xxhash64("id"), count)
+    every = lambda count: F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+    by = ["cell", "of_held", "of_asked"]
+    queries = asked.join(sizes, "cell").select("cell", every("held").alias(by[1]), part("asked").alias(by[2]), *neighbors._fresh())
+    candidates = held.join(sizes, "cell").select("cell", part("held").alias(by[1]), every("asked").alias(by[2]), *neighbors._fresh())
+    met = queries.groupBy(*by).cogroup(candidates.groupBy(*by))
+    found = durable(neighbors.rank_neighbors(met.applyInPandas(neighbors._top_rows(k), neighbors.NEIGHBOR_SCHEMA), k))
+
+    full = found.where(F.col("rank") == min(k, n - 1)).select(F.col("query_id").alias("id"))
+    missing = durable(rows.join(full, "id", "left_anti"))
     exact = neighbors.rank_neighbors(neighbors.k_nearest_between(missing, rows, k, block_rows), k)
-    complete = found.join(missing.select(F.col("id").alias("query_id")), "query_id", "left_anti")
-    return complete.unionByName(exact)
+    return found.join(full.withColumnRenamed("id", "query_id"), "query_id", "left_semi").unionByName(exact)

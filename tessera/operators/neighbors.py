@@ -80,15 +80,11 @@ def _top_rows(k: int):
         for start, dist in exact_distances(q, c):
             ids = qid[start : start + dist.shape[0]]
             dist = np.where(ids[:, None] == cid[None, :], np.inf, dist)
-            for row, query in enumerate(ids):
-                d = dist[row]
-                order = np.lexsort((cid, d))[: k]
-                order = order[np.isfinite(d[order])]
-                if len(order):
-                    out.append(pd.DataFrame({"query_id": query, "neighbor_id": cid[order],
-                                             "neighbor_label": clab[order], "distance": d[order]}))
-        if not out:
-            return pd.DataFrame({f.name: pd.Series(dtype="float64" if f.name == "distance" else "int64") for f in NEIGHBOR_SCHEMA})
+            order = np.lexsort((np.broadcast_to(cid, dist.shape), dist), axis=-1)[:, :k]
+            near = np.take_along_axis(dist, order, axis=1)
+            row, place = np.nonzero(np.isfinite(near))
+            found = order[row, place]
+            out.append(pd.DataFrame({"query_id": ids[row], "neighbor_id": cid[found], "neighbor_label": clab[found], "distance": near[row, place]}))
         return pd.concat(out, ignore_index=True)
 
     return kernel

@@ -83,9 +83,11 @@ class FilmCatalog:
 
 
 def curate_title_basics(raw: DataFrame) -> DataFrame:
-    """One row per title and token of its comma-separated genre list."""
-    rows = distinct_rows(raw).select("tconst", "primaryTitle", "genres")
-    return explode_delimited(rows, "genres", "genre")
+    """One row per title and token of its comma-separated genre list.
+
+    Titles, crews and people have one raw row per key, so no shuffle looks for repeats.
+    """
+    return explode_delimited(raw.select("tconst", "primaryTitle", "genres"), "genres", "genre")
 
 
 def curate_title_ratings(raw: DataFrame) -> DataFrame:
@@ -99,13 +101,12 @@ def curate_title_ratings(raw: DataFrame) -> DataFrame:
 
 def curate_title_crew(raw: DataFrame) -> DataFrame:
     """One row per title, director token and writer token."""
-    rows = distinct_rows(raw).select("tconst", "directors", "writers")
-    return explode_pairs(rows, "directors", "writers", "director", "writer")
+    return explode_pairs(raw.select("tconst", "directors", "writers"), "directors", "writers", "director", "writer")
 
 
 def curate_name_basics(raw: DataFrame) -> DataFrame:
     """People, copied unchanged."""
-    return distinct_rows(raw)
+    return raw
 
 
 def curate_title_akas(raw: DataFrame) -> DataFrame:

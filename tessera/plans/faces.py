@@ -58,11 +58,11 @@ def retrieval_accuracy(embeddings: DataFrame, split: str = "val", ns=(1, 5), blo
     return neighbors.top_n_accuracy(ranked, ns)
 
 
-def approx_nearest_neighbors(embeddings: DataFrame, split: str = "val", k: int = 5, probes: int = 3) -> DataFrame:
+def approx_nearest_neighbors(embeddings: DataFrame, split: str = "val", k: int = 5) -> DataFrame:
     """Approximate ``k`` nearest other images per image (inverted-file search)."""
     from tessera.operators.approximate import approx_k_nearest
 
-    return approx_k_nearest(split_rows(embeddings, split), k, probes)
+    return approx_k_nearest(split_rows(embeddings, split), k)
 
 
 def singleton_identities(embeddings: DataFrame, split: str = "train") -> DataFrame:

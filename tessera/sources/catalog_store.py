@@ -8,6 +8,7 @@ catalog, so bucketed tables are always read back with ``spark.table``.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -52,6 +53,31 @@ def write_bucketed(
     return name
 
 
+def publish(
+    df: DataFrame,
+    table: str,
+    key: str,
+    buckets: int = 4,
+    partition_by: str | None = None,
+    database: str | None = None,
+) -> tuple[DataFrame, dict[str, int]]:
+    """Write a new version of ``table`` and show it under that name once it is complete.
+
+    ``table`` is a view of the newest version. Until it is switched, and if the
+    write fails, readers see the version before; those that already read one
+    go on with it. Old versions stay until somebody drops them.
+
+    Returns the published rows, with the columns of ``df``, and their statistics.
+    """
+    spark = df.sparkSession
+    version = write_bucketed(df, f"{table}_{uuid.uuid4().hex[:12]}", key, buckets, partition_by, database)
+    statistics = analyze_table(spark, version)
+    # A folder's name can't tell an empty value from none, and partition columns are never NULL here.
+    columns = (f"coalesce(`{c}`, '') AS `{c}`" if c == partition_by else f"`{c}`" for c in df.columns)
+    spark.sql(f"CREATE OR REPLACE VIEW {qualified(database, table)} AS SELECT {', '.join(columns)} FROM {version}")
+    return spark.table(qualified(database, table)), statistics
+
+
 def analyze_table(spark: SparkSession, name: str) -> dict[str, int]:
     """Record row count and size statistics for a table and return them."""
     spark.sql(f"ANALYZE TABLE {name} COMPUTE STATISTICS")

@@ -2,10 +2,12 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from tessera.jobs import catalog as jobs
 from tessera.plans import catalog as plans
+from tessera.sources.catalog_store import publish
 
 
 def test_build_film_catalog_counts_and_replaces(spark, data_root):
@@ -17,8 +19,36 @@ def test_build_film_catalog_counts_and_replaces(spark, data_root):
     for table in plans.CURATED_TABLES:
         assert first[table] == lazy.table(table).count()
         assert spark.table(f"cat_test.{table}").count() == first[table]
-    meta = spark.sql("DESCRIBE TABLE EXTENDED cat_test.title_basics").where(F.col("col_name") == "Num Buckets").collect()
-    assert meta[0]["data_type"] == "4"
+    versions = [r.tableName for r in spark.sql("SHOW TABLES IN cat_test LIKE 'title_basics_*'").collect()]
+    assert len(versions) == 2
+    for version in versions:
+        meta = spark.sql(f"DESCRIBE TABLE EXTENDED cat_test.{version}").where(F.col("col_name") == "Num Buckets").collect()
+        assert meta[0]["data_type"] == "4"
+
+
+def test_curated_tables_are_stored_whole(spark, sf_small):
+    for table in plans.CURATED_TABLES:
+        returned = getattr(jobs, f"curate_{table}")(spark, sf_small, database="cat_one")
+        curated = getattr(plans, f"curate_{table}")(jobs.raw_catalog(spark, sf_small)[f"{table}_raw"])
+        assert returned.columns == curated.columns
+        assert returned.exceptAll(curated).count() == curated.exceptAll(spark.table(f"cat_one.{table}")).count() == 0
+
+
+def test_readers_keep_the_old_version_until_the_new_one_is_complete(spark):
+    rows = spark.createDataFrame([(1, ""), (2, "b")], "id long, kind string")
+    first, _ = publish(rows, "versioned", "id", partition_by="kind", database="cat_versions")
+    broken = rows.withColumn("id", F.when(F.col("id") == 2, F.raise_error(F.lit("made up for the test"))).otherwise(F.col("id")).cast("long"))
+    with pytest.raises(Exception, match="made up for the test"):
+        publish(broken, "versioned", "id", partition_by="kind", database="cat_versions")
+    assert sorted(map(tuple, spark.table("cat_versions.versioned").collect())) == [(1, ""), (2, "b")]
+    publish(rows.where("id = 1"), "versioned", "id", partition_by="kind", database="cat_versions")
+    assert spark.table("cat_versions.versioned").count() == 1
+    assert first.count() == 2
+
+
+def test_counting_titles_shuffles_only_counts(spark, sf_small):
+    plan = jobs.genre_title_count(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "partial_count(1)" in plan
 
 
 def test_stored_tables_answer_like_raw(spark, data_root):
