@@ -13,6 +13,7 @@ from tessera.operators.language import LanguageModel
 from tessera.plans import posts as plans
 from tessera.plans import reposts, validation
 from tessera.session import durable, scratch_path
+from tessera.sources.files import stored
 from tessera.sources.tables import read_table
 
 
@@ -75,11 +76,16 @@ def post_training_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     return plans.training_targets(read_table(spark, data_dir, "posts_train"))
 
 
-def post_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def _features(spark: SparkSession, data_dir: str) -> DataFrame:
     train, test = _posts(spark, data_dir)
     return plans.feature_table(train, test, read_table(spark, data_dir, "channels"), language_model(spark, data_dir))
 
 
+def post_feature_table(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """The ten features and the target of all posts, kept in ``folder`` (a new one by default)."""
+    return stored(_features(spark, data_dir), folder or scratch_path(spark, "post-features"))
+
+
 def duplicate_post_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Post ids that occur on more than one row of their table."""
     parts = []
@@ -109,7 +115,7 @@ def posts_without_channel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _fit(spark: SparkSession, data_dir: str, alpha: float = 1.0):
     # Fitting reads the features several times; materialise them once.
-    features = durable(post_feature_table(spark, data_dir))
+    features = durable(_features(spark, data_dir))
     indexer = plans.fit_language_codes(features)
     encoded = plans.encode_features(features, indexer)
     train_rows = encoded.where((F.col("split") == "train") & F.col("transformed_views").isNotNull())
@@ -134,11 +140,17 @@ def views_fit_metrics(spark: SparkSession, data_dir: str, alpha: float = 1.0) ->
     return plans.regression_metrics(model.transform(train_rows))
 
 
-def predict_post_views(spark: SparkSession, data_dir: str, alpha: float = 1.0) -> DataFrame:
-    """Predicted log views, one row per distinct test post id."""
-    _, encoded, _, model = _fit(spark, data_dir, alpha)
-    test = encoded.where(F.col("split") == "test")
-    return model.transform(test).select("id", F.col("prediction").alias("views"))
+def predict_post_views(spark: SparkSession, data_dir: str, alpha: float = 1.0, folder: str | None = None) -> DataFrame:
+    """Predicted log views, one row per distinct test post id.
+
+    They are kept in ``<folder>/predictions``, and the errors of the same fit on the training
+    posts in ``<folder>/metrics``; the folder is a new one by default.
+    """
+    _, encoded, train_rows, model = _fit(spark, data_dir, alpha)
+    folder = folder or scratch_path(spark, "post-views")
+    plans.regression_metrics(model.transform(train_rows)).write.parquet(f"{folder}/metrics")
+    test = model.transform(encoded.where(F.col("split") == "test"))
+    return stored(test.select("id", F.col("prediction").alias("views")), f"{folder}/predictions")
 
 
 def channel_weekly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -161,7 +173,7 @@ def trace_reposts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_views_model(spark: SparkSession, data_dir: str, alpha: float = 1.0) -> DataFrame:
     """Errors of the view regression, and of always predicting the mean, on posts they have not seen."""
-    features = durable(post_feature_table(spark, data_dir))
+    features = durable(_features(spark, data_dir))
     encoded = plans.encode_features(features, plans.fit_language_codes(features))
     rows = encoded.where((F.col("split") == "train") & F.col("transformed_views").isNotNull())
     predicted = validation.cross_validated(rows, list(plans.FEATURES), "transformed_views", alpha=alpha)

@@ -90,15 +90,14 @@ def random_projection_network(width: int = 128, seed: int = 0):
     """
 
     def make_model():
-        cache: dict[int, np.ndarray] = {}
+        weights: list[np.ndarray] = []
 
         def predict(batch: np.ndarray) -> np.ndarray:
-            dim = batch.shape[1]
-            if dim not in cache:
-                # Weights depend only on (seed, input size), so every task builds the same network.
-                rng = np.random.default_rng([seed, dim])
-                cache[dim] = rng.normal(scale=1.0 / np.sqrt(dim), size=(dim, width)).astype(np.float32)
-            z = np.maximum(batch.astype(np.float32) @ cache[dim], 0.0)
+            if not weights:
+                # Drawn from the seed alone, so every task builds the same network.
+                size = batch.shape[1]
+                weights.append(np.random.default_rng(seed).normal(scale=size**-0.5, size=(size, width)).astype(np.float32))
+            z = np.maximum(batch.astype(np.float32) @ weights[0], 0.0)
             norm = np.linalg.norm(z, axis=1, keepdims=True)
             return (z / np.where(norm == 0, 1.0, norm)).astype(np.float32)
 
@@ -107,12 +106,18 @@ def random_projection_network(width: int = 128, seed: int = 0):
     return make_model
 
 
-def embed_images(images: DataFrame, make_model=None, width: int = 128) -> DataFrame:
+def resampled(pixels: np.ndarray, height: int, width: int, side: int) -> np.ndarray:
+    """An image's flattened channels on a grid of ``side`` x ``side``, so that images of any size compare."""
+    rows, columns = (((np.arange(side) + 0.5) * n / side).astype(int) for n in (height, width))
+    return pixels.reshape(CHANNELS, height, width)[:, rows[:, None], columns].ravel()
+
+
+def embed_images(images: DataFrame, make_model=None, width: int = 128, side: int = 16) -> DataFrame:
     """Run a frozen network over every decoded image; one embedding per image with its label.
 
     ``make_model`` returns a function from a (batch, features) array to a
-    (batch, width) array. It is built once per task and fed Arrow batches;
-    rows of one image shape go through the network together.
+    (batch, width) array. It is built once per task and fed Arrow batches of
+    images brought to ``side`` x ``side`` pixels.
     """
     make_model = make_model or random_projection_network(width)
     schema = T.StructType(
@@ -129,12 +134,9 @@ def embed_images(images: DataFrame, make_model=None, width: int = 128) -> DataFr
         for pdf in batches:
             if pdf.empty:
                 continue
-            sizes = pdf["pixels"].map(len)
-            vectors = pd.Series([None] * len(pdf), index=pdf.index, dtype=object)
-            for _, idx in pdf.groupby(sizes).groups.items():
-                batch = np.stack([np.asarray(v, dtype=np.float32) for v in pdf.loc[idx, "pixels"]])
-                for i, vec in zip(idx, predict(batch)):
-                    vectors[i] = vec
+            shapes = zip(pdf["pixels"], pdf["height"], pdf["width"])
+            batch = np.stack([resampled(np.asarray(p, np.float32), h, w, side) for p, h, w in shapes])
+            vectors = list(predict(batch))
             yield pd.DataFrame({"image": pdf["image"], "label": pdf["label"], "split": pdf["split"], "embedding": vectors})
 
-    return images.select("image", "label", "split", "pixels").mapInPandas(run, schema)
+    return images.select("image", "label", "split", "height", "width", "pixels").mapInPandas(run, schema)

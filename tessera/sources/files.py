@@ -22,6 +22,12 @@ def read_image_files(spark: SparkSession, path: str, recursive: bool = True) ->
     return df.select(F.col("image.origin").alias("origin"), "image")
 
 
+def stored(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as Parquet to a new folder and return the written rows."""
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def save_embeddings(df: DataFrame, path: str) -> None:
     """Store ``(id, image, label, split, embedding)`` rows for reuse, replacing earlier output."""
     df.write.mode("overwrite").parquet(path)

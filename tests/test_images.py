@@ -68,3 +68,24 @@ def test_huge_header_and_missing_data_are_corrupt(spark):
     images = [(o, (o, h, w, 3, 16, data)) for o, (h, w, data) in rows]
     pixels = spark.createDataFrame(images, SCHEMAS["face_pixels"])
     assert [r[0] for r in pixels.select(plans.decodes("image")).collect()] == [False, False, True]
+
+
+def test_images_are_kept_with_their_failures(spark, sf_small, scratch):
+    folder = f"{scratch}/images"
+    images = jobs.load_labeled_images(spark, sf_small, folder)
+    failures = jobs.image_decode_failures(spark, sf_small)
+    assert images.exceptAll(spark.read.parquet(f"{folder}/images")).count() == 0 < images.count()
+    assert failures.exceptAll(spark.read.parquet(f"{folder}/failures")).count() == 0
+
+
+def test_size_of_an_image_does_not_change_its_embedding(spark, sf_small):
+    small = np.arange(3 * 4 * 5, dtype=np.float32).reshape(3, 4, 5) / 60
+    large = small.repeat(8, axis=1).repeat(8, axis=2)
+    rows = [(str(x.shape), 1, "val", *x.shape[1:], x.ravel().tolist()) for x in (small, large)]
+    df = spark.createDataFrame(rows, "image string, label long, split string, height int, width int, pixels array<float>")
+    a, b = (r["embedding"] for r in plans.embed_images(df).collect())
+    assert a == b and len(a) == 128
+
+    sums = lambda: lambda batch: batch.sum(axis=1, keepdims=True)
+    own = jobs.embed_face_images(spark, sf_small, make_model=sums).first()
+    assert len(own["embedding"]) == 1

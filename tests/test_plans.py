@@ -22,7 +22,7 @@ def test_top_k_limits_rows_before_the_shuffle(spark):
 
 
 def test_feature_table_runs_without_python_udfs(spark, data_root):
-    df = posts.post_feature_table(spark, os.path.join(data_root, "sf0.001"))
+    df = posts._features(spark, os.path.join(data_root, "sf0.001"))
     plan = _plan(df)
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
@@ -48,4 +48,4 @@ def test_person_stats_read_only_the_columns_they_need(spark, data_root):
     plan = _plan(catalog.person_credit_stats(spark, os.path.join(data_root, "sf0.001")))
     schemas = re.findall(r"ReadSchema: (\S+)", plan)
     assert "struct<tconst:string,ordering:string,nconst:string,category:string>" in schemas
-    assert "struct<tconst:string,primaryTitle:string,genres:string>" in schemas
+    assert "struct<tconst:string,genres:string>" in schemas

@@ -132,9 +132,13 @@ def test_ridge_matches_closed_form(spark, data_root):
     assert abs(metrics.rmse ** 2 - metrics.mse) < 1e-9
 
 
-def test_predictions_cover_every_test_post(spark, data_root):
+def test_predictions_cover_every_test_post(spark, data_root, scratch):
     data_dir = os.path.join(data_root, "sf0.01")
-    pred = jobs.predict_post_views(spark, data_dir)
+    folder = os.path.join(scratch, "views")
+    pred = jobs.predict_post_views(spark, data_dir, folder=folder)
+    metrics = tuple(spark.read.parquet(f"{folder}/metrics").first())
+    assert metrics == pytest.approx(tuple(jobs.views_fit_metrics(spark, data_dir).first()))
+    assert spark.read.parquet(f"{folder}/predictions").exceptAll(pred).count() == 0
     _, rows = sql_rows(data_dir, "SELECT count(DISTINCT id) FROM posts_test")
     assert pred.count() == rows[0][0] == pred.select("id").distinct().count()
     assert pred.where(F.col("views").isNull()).count() == 0
