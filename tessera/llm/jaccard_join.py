@@ -26,8 +26,8 @@ from tessera.llm.shingles import mixed, shingle_sets
 from tessera.llm.tokens import text_batches
 from tessera.session import durable
 
-#: Shingles that are put last in the common order because many documents have them. This only saves time.
-MOST_COMMON = 1 << 17
+#: Shingles that are put last in the common order because several documents have them. This only saves time.
+MOST_COMMON = 1 << 19
 #: Classes that each class is compared with before the exact search. This only saves time too.
 PARTNERS = 4
 #: Up to so many texts are picked by sending their hashes (some 30 bytes each) to all tasks; more by a shuffle.
@@ -44,7 +44,7 @@ def _common_shingles(texts: DataFrame, words: int) -> np.ndarray:
 
         def counted() -> pa.RecordBatch:
             found, n = np.unique(np.concatenate([*held.values(), np.empty(0, np.uint64)]), return_counts=True)
-            often = n >= 4
+            often = n >= 2
             arrays = [pa.array(found[often].view(np.int64)), pa.array(n[often].astype(np.int64))]
             return pa.RecordBatch.from_arrays(arrays, ["shingle", "n"])
 
@@ -60,8 +60,8 @@ def _common_shingles(texts: DataFrame, words: int) -> np.ndarray:
         yield counted()
 
     counts = texts.mapInArrow(count, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
-    top = counts.where("n >= 16").orderBy(F.desc("n"), "shingle").limit(MOST_COMMON).collect()
-    return np.sort(np.array([r.shingle for r in top], np.int64).view(np.uint64))
+    top = counts.where("n >= 4").orderBy(F.desc("n"), "shingle").limit(MOST_COMMON).select("shingle").toPandas()
+    return np.sort(top["shingle"].to_numpy(np.int64).view(np.uint64))
 
 
 def _describe(texts: DataFrame, words: int, percent: int, common: np.ndarray) -> DataFrame:
@@ -108,13 +108,16 @@ def _describe(texts: DataFrame, words: int, percent: int, common: np.ndarray) ->
 
 
 def _texts_of(pairs: DataFrame, classes: DataFrame, texts: DataFrame) -> DataFrame:
-    """``class`` and ``text`` of the classes that ``pairs`` names; no other text is moved."""
+    """``class`` and ``text`` of the classes that ``pairs`` names, read where they lie.
+
+    A row that the table repeats gives its text each time.
+    """
     named = pairs.select(F.col("a").alias("class")).union(pairs.select("b")).distinct()
     chosen = durable(classes.join(named, "class", "left_semi").select("class", "one.*"))
     if chosen.count() <= MOST_SENT:
         chosen = F.broadcast(chosen)
     same = (texts["text_hash"] == chosen["text_hash"]) & texts["key"].eqNullSafe(chosen["key"])
-    return durable(texts.join(chosen, same).select("class", "text").dropDuplicates(["class"]))
+    return texts.join(chosen, same).select("class", "text")
 
 
 def _parities(own: np.ndarray) -> bytes:
@@ -152,7 +155,7 @@ def _likely(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> Dat
             keep = [(100 + percent) * _differing(a, b) <= (100 - percent) * size for size, a, b in zip(sizes, first, second)]
             yield pa.RecordBatch.from_arrays(batch.columns[:2], ["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    sketches = durable(texts.mapInArrow(sketch, "class long, size long, bins binary"))
+    sketches = durable(texts.mapInArrow(sketch, "class long, size long, bins binary").dropDuplicates(["class"]))
     a, b = (sketches.toDF(side, f"size_{side}", f"bins_{side}") for side in "ab")
     sizes = (F.col("size_a") + F.col("size_b")).alias("sizes")
     both = pairs.join(a, "a").join(b, "b").select("a", "b", sizes, "bins_a", "bins_b")
@@ -162,8 +165,8 @@ def _likely(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> Dat
 def _verified(pairs: DataFrame, classes: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs of classes (a, b) whose texts are similar enough."""
     pairs = durable(pairs)
-    texts = _texts_of(pairs, classes, texts)
-    pairs = _likely(pairs, texts, words, percent)
+    pairs = _likely(pairs, _texts_of(pairs, classes, texts), words, percent)
+    texts = durable(_texts_of(pairs, classes, texts).dropDuplicates(["class"]))
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: OrderedDict[int, np.ndarray] = OrderedDict()
