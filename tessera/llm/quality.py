@@ -1,10 +1,11 @@
 """Quality rules as weak supervision: rules vote or abstain, and a document keeps its most probable verdict.
 
 Each rule looks at one measure of a text and votes "keep", "reject" or abstains.
-Rules seldom reject good documents, so one rejecting vote mostly decides. How far each vote can be trusted is estimated
-from all documents by expectation-maximisation over a two-class model in which
-rules err independently; the posterior probability of good quality then
-replaces the usual test that every rule has to pass.
+How far each vote can be trusted is estimated from all documents by
+expectation-maximisation over a two-class model in which rules err
+independently; the posterior probability of good quality then replaces the
+usual test that every rule has to pass. A table rich in symbols stays if its
+words look like those of prose, and a refrain doesn't condemn a song.
 
 Measures and verdicts are built-in column functions. The model sees only how
 often each combination of votes occurs: at most 3 to the power of the number
@@ -26,23 +27,28 @@ SYMBOLS = "#*$%&|<>"
 CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZÀÁÂÃÄÅÆÇÈÉÊËÌÍÎÏÑÒÓÔÕÖØÙÚÛÜÝ"
 REJECT, ABSTAIN, KEEP = -1, 0, 1
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_capitals", "n_shouts")
+MEASURES += ("n_short_words", "n_plain_words")
+SPACE = r"[ \t-\r]"
+SHORT_WORD = r"\p{L}{1,4}"
+PLAIN_WORD = r"[\p{L}\p{M}\p{N}'’-]+[.,;:?!)\"]*"
 
 
 @dataclass(frozen=True)
 class Rule:
-    """Rejects above ``reject`` (or below ``below``), keeps up to ``keep``, and abstains between."""
+    """Rejects above ``reject`` or under ``below``, keeps from ``least`` to ``keep``, and abstains between."""
 
     name: str
     numerator: str
     denominator: str
-    keep: float
-    reject: float
+    keep: float = math.inf
+    reject: float = math.inf
     below: float = -1.0
+    least: float = -1.0
 
     def vote(self) -> Column:
         share = F.col(self.numerator) / F.greatest(F.col(self.denominator), F.lit(1))
         rejects = (share > self.reject) | (share < self.below)
-        return F.when(rejects, REJECT).when(share <= self.keep, KEEP).otherwise(ABSTAIN)
+        return F.when(rejects, REJECT).when(share.between(self.least, self.keep), KEEP).otherwise(ABSTAIN)
 
 
 RULES = (
@@ -52,6 +58,8 @@ RULES = (
     Rule("capitals", "n_capitals", "word_chars", keep=0.1, reject=0.3),
     Rule("shouts", "n_shouts", "n_words", keep=0.05, reject=0.2),
     Rule("word_length", "word_chars", "n_words", keep=8.0, reject=12.0, below=2.5),
+    Rule("short_words", "n_short_words", "n_words", below=0.1, least=0.2),
+    Rule("plain_words", "n_plain_words", "n_words", below=0.7, least=0.9),
 )
 
 
@@ -59,12 +67,18 @@ def _without(text: Column, chars: str) -> Column:
     return F.length(F.translate(text, chars, ""))
 
 
+def _words_like(text: Column, pattern: str) -> Column:
+    return F.regexp_count(text, F.lit(f"(?:^|{SPACE}){pattern}(?={SPACE}|$)"))
+
+
 def measure(docs: DataFrame, text: str = "text") -> DataFrame:
     """``docs`` with the columns of ``MEASURES`` (long) added, replacing any of these names.
 
     Words are runs of characters other than space and the controls from tab to
     carriage return. ``n_repeat_words`` counts the words that lie in a window of
-    three words which the text holds twice or more. Null has no words.
+    three words which the text holds twice or more. Short words have up to four
+    letters, as the commonest words of many languages do; plain words consist of
+    letters and digits, with punctuation at the end. Null has no words.
     """
     whole = F.coalesce(F.col(text), F.lit(""))
     words = F.array_remove(F.split(F.translate(whole, WHITE_SPACE, " " * len(WHITE_SPACE)), " "), "")
@@ -77,6 +91,8 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
             "n_symbols": F.length(whole) - _without(whole, SYMBOLS),
             "n_capitals": F.length(whole) - _without(whole, CAPITALS),
             "n_shouts": F.length(whole) - _without(whole, "!"),
+            "n_short_words": _words_like(whole, SHORT_WORD),
+            "n_plain_words": _words_like(whole, PLAIN_WORD),
         }
     )
     word = lambda i: F.get("_words", i)
@@ -137,15 +153,9 @@ class VoteModel:
         return 1 / (1 + F.exp(-odds))
 
 
-def fit_votes(
-    measured: DataFrame, rules: tuple[Rule, ...] = RULES, rounds: int = 50, false_rejects: float = 0.002
-) -> VoteModel:
+def fit_votes(measured: DataFrame, rules: tuple[Rule, ...] = RULES, rounds: int = 50) -> VoteModel:
     """Estimate the vote model from all documents, without labels.
 
-    Poor documents often break one rule only. ``false_rejects`` tells the model
-    how often a rule may reject a good document at most, so that it does not
-    take such a rule for an unreliable one.
-
     Starts from rules that are mostly right. Every chance keeps a little weight
     of that start, so a rule that never votes, or an empty table, stays harmless.
     """
@@ -163,9 +173,6 @@ def fit_votes(
                 total[k] += share * p["count"]
                 for n in named:
                     seen[n][p[n]][k] += share * p["count"]
-        for votes in seen.values():
-            others = votes[KEEP][0] + votes[ABSTAIN][0]
-            votes[REJECT][0] = min(votes[REJECT][0], false_rejects * others)
         sums = {n: [sum(x[k] for x in votes.values()) for k in (0, 1)] for n, votes in seen.items()}
         after = VoteModel(
             total[0] / sum(total),

@@ -5,7 +5,7 @@ import re
 from collections import Counter
 
 
-from tessera.llm.quality import fit_votes, good_documents, judge, measure
+from tessera.llm.quality import REJECT, RULES, fit_votes, good_documents, judge, measure
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -42,6 +42,25 @@ def test_verdicts_follow_labels(spark, data_root):
     assert n.get((0, True), 0) <= 0.1 * n[0, False]
 
 
+def test_one_rejecting_vote_can_be_outweighed(spark, sf_mid):
+    """Tables made up for the test, prose with a bar after every sixth word, are rich in symbols alone."""
+    docs = spark.read.parquet(os.path.join(sf_mid, "documents.parquet")).select("doc_id", "text")
+    prose = docs.where("doc_id % 10 = 0 and not text rlike '[#*$%&|<>]'")
+    tables = prose.selectExpr("-1 - doc_id as doc_id", r"regexp_replace(text, '((?:\\S+\\s+){6})', '$1| ') as text")
+    measured = measure(docs.unionByName(tables)).drop("text").cache()
+    judged = judge(measured, fit_votes(measured)).withColumn("symbols", next(r for r in RULES if r.name == "symbols").vote())
+    votes = Counter((r.symbols, r.kept) for r in judged.where("doc_id < 0 and not base_failed").collect())
+    assert votes[REJECT, True] > 50 and votes[REJECT, False] == 0
+    assert judged.where("doc_id >= 0 and not base_failed and not kept").count() > 0
+    measured.unpersist()
+
+
+def test_words_of_prose(spark):
+    texts = [None, "", "a b c", " the end.\nof it", "naïve über-lang x1 1 don't", "a|b the!! (so) the, l’eau 漢字 ab\u0301", "abcd abcde"]
+    got = measure(spark.createDataFrame(enumerate(texts), "id long, text string")).orderBy("id").collect()
+    assert [(r.n_short_words, r.n_plain_words) for r in got] == [(0, 0), (0, 0), (3, 3), (3, 4), (0, 5), (1, 5), (1, 2)]
+
+
 def test_empty_and_equal_documents(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, kept boolean")
     assert good_documents(docs).count() == 0
