@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators.language import LanguageModel
 from tessera.plans import posts as plans
-from tessera.plans import reposts, validation
+from tessera.plans import reach, reposts, topics, validation
 from tessera.session import durable, scratch_path
 from tessera.sources.files import stored
 from tessera.sources.tables import read_table
@@ -171,6 +171,17 @@ def trace_reposts(spark: SparkSession, data_dir: str) -> DataFrame:
     return reposts.trace_reposts(plans.tag_posts(train, test, ["id", "channel_id", "date", "text"]))
 
 
+def score_post_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log views of every post against the median of its channel's earlier posts."""
+    return reach.score_reach(read_table(spark, data_dir, "posts_train"))
+
+
+def describe_channels(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The words that set each channel's posts apart from those of all others."""
+    train, test = _posts(spark, data_dir)
+    return topics.channel_words(plans.tag_posts(train, test, ["id", "channel_id", "text"]), k)
+
+
 def validate_views_model(spark: SparkSession, data_dir: str, alpha: float = 1.0) -> DataFrame:
     """Errors of the view regression, and of always predicting the mean, on posts they have not seen."""
     features = durable(_features(spark, data_dir))

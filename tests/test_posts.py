@@ -23,6 +23,8 @@ SQL_BACKED = [
     "channel_weekly_activity",
     "channel_growth_features",
     "trace_reposts",
+    "score_post_reach",
+    "describe_channels",
 ]
 
 
