@@ -9,12 +9,15 @@ shuffle-free bucket joins afterwards).
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.plans import catalog as plans
 from tessera.plans import collaboration
+from tessera.session import durable
 from tessera.sources.catalog_store import publish, qualified
 from tessera.sources.tables import read_table
 
@@ -55,7 +58,12 @@ def build_film_catalog(spark: SparkSession, data_dir: str, database: str = "film
     reported counts are those statistics. Re-running replaces the tables, each
     one when its new version is complete.
     """
-    cat = plans.curate_catalog(raw_catalog(spark, data_dir))
+    return store_catalog(spark, raw_catalog(spark, data_dir), database)
+
+
+def store_catalog(spark: SparkSession, raw: dict[str, DataFrame], database: str) -> DataFrame:
+    """Curate raw dumps, given by table name, into the tables of ``database`` and report row counts."""
+    cat = plans.curate_catalog(raw)
     rows = [(table, publish(cat.table(table), table, *LAYOUT[table], database)[1]["num_rows"]) for table in plans.CURATED_TABLES]
     schema = T.StructType(
         [T.StructField("table_name", T.StringType(), False), T.StructField("num_rows", T.LongType(), False)]
@@ -63,6 +71,28 @@ def build_film_catalog(spark: SparkSession, data_dir: str, database: str = "film
     return spark.createDataFrame(rows, schema)
 
 
+def update_catalog(spark: SparkSession, raw: dict[str, DataFrame], database: str = "film_catalog") -> DataFrame:
+    """Bring the stored catalogue up to newer raw dumps and report what that added and removed.
+
+    Rows are compared whole, and copies are counted. Only a table with changes
+    gets a new version, so readers and caches of the others aren't disturbed.
+    """
+    newer = plans.curate_catalog(raw)
+    reports = []
+    for table in plans.CURATED_TABLES:
+        # The stored rows stay those of the old version when the name moves on to the new one.
+        before, after = spark.table(qualified(database, table)), newer.table(table)
+        changes = durable(plans.row_changes(before, after))
+        report = changes.agg(
+            F.lit(table).alias("table_name"),
+            *(F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("num_added", "num_removed", "num_rows")),
+        )
+        if not changes.where("num_added + num_removed > 0").isEmpty():
+            publish(after, table, *LAYOUT[table], database)
+        reports.append(report)
+    return reduce(DataFrame.unionByName, reports)
+
+
 def _published(spark: SparkSession, data_dir: str, table: str, database: str) -> DataFrame:
     """Curate one raw dump, store it in its layout, and return the stored rows."""
     curated = getattr(plans, f"curate_{table}")(read_table(spark, data_dir, f"{table}_raw"))

@@ -120,6 +120,26 @@ def curate_title_principals(raw: DataFrame) -> DataFrame:
     return distinct_rows(raw).select("tconst", parse_int("ordering").alias("ordering"), "nconst", "category", *optional)
 
 
+def row_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """How many copies of rows were added, were removed and are there now, per part of the key space.
+
+    Rows are equal if all their columns are, NULL being equal to NULL. They are
+    told apart by a cryptographic hash, so that wide rows never travel.
+    """
+    names = before.columns
+    row = F.sha2(F.to_json(F.struct(*names), {"ignoreNullFields": "false"}), 256).alias("row")
+    sides = before.select(row, F.lit(1).alias("old"), F.lit(0).alias("new")).unionByName(
+        after.select(row, F.lit(0).alias("old"), F.lit(1).alias("new"))
+    )
+    copies = sides.groupBy("row").agg(F.sum("old").alias("old"), F.sum("new").alias("new"))
+    gained = F.col("new") - F.col("old")
+    return copies.groupBy(F.substring("row", 1, 2).alias("part")).agg(
+        F.sum(F.greatest(gained, F.lit(0))).alias("num_added"),
+        F.sum(F.greatest(-gained, F.lit(0))).alias("num_removed"),
+        F.sum("new").alias("num_rows"),
+    )
+
+
 def curate_catalog(raw: dict[str, DataFrame]) -> FilmCatalog:
     """Lazily curate the six raw dumps (keyed by raw table name)."""
     return FilmCatalog(

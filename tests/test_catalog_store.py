@@ -77,3 +77,23 @@ def test_bucket_join_needs_no_shuffle_and_prunes_partitions(spark, data_root):
         assert "PartitionFilters: [(coalesce(genre" in plan
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_update_reaches_the_newer_dump_and_then_changes_nothing(spark, sf_small):
+    newer = jobs.raw_catalog(spark, sf_small)
+    older = {**newer, "title_crew_raw": newer["title_crew_raw"].withColumn("writers", F.lit(None).cast("string"))}
+    older["title_ratings_raw"] = newer["title_ratings_raw"].limit(5).unionByName(newer["title_ratings_raw"])
+    jobs.store_catalog(spark, older, "cat_update")
+    ratings = spark.table("cat_update.title_ratings").count()
+    first = {r.table_name: r for r in jobs.update_catalog(spark, newer, "cat_update").collect()}
+    again = {r.table_name: r for r in jobs.update_catalog(spark, newer, "cat_update").collect()}
+    curated = plans.curate_catalog(newer)
+    for table in plans.CURATED_TABLES:
+        stored, want = spark.table(f"cat_update.{table}"), curated.table(table)
+        assert stored.exceptAll(want).count() == want.exceptAll(stored).count() == 0
+        assert tuple(again[table])[1:] == (0, 0, want.count())
+        # Each table is stored once, and once more if the newer dump changed it.
+        versions = spark.sql(f"SHOW TABLES IN cat_update LIKE '{table}_*'").count()
+        assert versions == 1 + (first[table].num_added + first[table].num_removed > 0)
+    assert first["title_crew"].num_added > 0
+    assert first["title_ratings"].num_rows == ratings + first["title_ratings"].num_added - first["title_ratings"].num_removed
