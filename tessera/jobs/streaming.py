@@ -1,9 +1,10 @@
 """Streaming post jobs bound to a folder of Parquet tables.
 
 Each job streams ``posts_train`` and ``posts_test`` from ``data_dir`` until
-all available input is processed, keeping its state, progress and result
-in a fresh folder under the session's checkpoint folder, and returns the
-maintained result table.
+all available input is processed, and returns the maintained result table.
+State, progress and result are kept in ``folder``. A later call with the same
+folder goes on where the last one stopped and reads only files added since;
+without a folder, a new one under the session's checkpoint folder is used.
 """
 
 from __future__ import annotations
@@ -27,8 +28,10 @@ def _inputs(spark: SparkSession, data_dir: str, max_files_per_trigger: int | Non
     return streams.distinct_posts(train, test)
 
 
-def stream_channel_daily_post_counts(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    root = scratch_path(spark, "daily-counts")
+def stream_channel_daily_post_counts(
+    spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None, folder: str | None = None
+) -> DataFrame:
+    root = folder or scratch_path(spark, "daily-counts")
     query = streams.start_daily_counts(
         _inputs(spark, data_dir, max_files_per_trigger), os.path.join(root, "result"), os.path.join(root, "checkpoint")
     )
@@ -36,8 +39,10 @@ def stream_channel_daily_post_counts(spark: SparkSession, data_dir: str, max_fil
     return streams.read_daily_counts(spark, os.path.join(root, "result"))
 
 
-def stream_post_history_features(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    root = scratch_path(spark, "history-features")
+def stream_post_history_features(
+    spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None, folder: str | None = None
+) -> DataFrame:
+    root = folder or scratch_path(spark, "history-features")
     query = streams.start_history_features(
         _inputs(spark, data_dir, max_files_per_trigger),
         os.path.join(root, "result"),

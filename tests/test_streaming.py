@@ -59,3 +59,19 @@ def test_restart_with_late_rows_and_repeats(spark, data_root):
         batch_jobs.channel_daily_post_counts(spark, src))
     assert _rows(streams.read_history_features(spark, history)) == _rows(
         batch_jobs.post_history_features(spark, src))
+
+
+def test_jobs_go_on_in_their_folder(spark, sf_small):
+    """A job that is called again reads only the files added since, older posts and repeats among them."""
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    posts = {n: spark.read.schema(SCHEMAS[n]).parquet(os.path.join(sf_small, f"{n}.parquet")) for n in ("posts_train", "posts_test")}
+    kinds = ("stream_channel_daily_post_counts", "stream_post_history_features")
+    for part in ("id % 3 <> 0", "id % 3 <> 1"):
+        for name, table in posts.items():
+            table.where(part).coalesce(1).write.mode("append").parquet(os.path.join(root, f"{name}.parquet"))
+        for kind in kinds:
+            state = os.path.join(root, "state", kind)
+            kept = getattr(jobs, kind)(spark, root, folder=state)
+            assert _rows(kept) == _rows(getattr(batch_jobs, kind.removeprefix("stream_"))(spark, root))
+    for kind in kinds:
+        assert len([f for f in os.listdir(os.path.join(root, "state", kind, "checkpoint", "commits")) if f.isdigit()]) == 2
