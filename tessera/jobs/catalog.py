@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.plans import catalog as plans
-from tessera.plans import collaboration
+from tessera.plans import collaboration, recommend
 from tessera.session import durable
 from tessera.sources.catalog_store import publish, qualified
 from tessera.sources.tables import read_table
@@ -210,3 +210,8 @@ def genre_rating_distribution(spark: SparkSession, data_dir: str, database: str
 def collaboration_distance(spark: SparkSession, data_dir: str, person: str = "nm3000007") -> DataFrame:
     """Steps of working together between one person and everybody who can be reached."""
     return collaboration.collaboration_distance(read_table(spark, data_dir, "title_principals_raw"), person)
+
+
+def recommend_titles(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """For every title, the titles most like it by the people who worked on them."""
+    return recommend.similar_titles(read_table(spark, data_dir, "title_principals_raw"), k)
