@@ -87,14 +87,18 @@ def running_medians(rows: pd.DataFrame, earlier: int) -> pd.DataFrame:
     half = (earlier + 1) // 2
     # The lower half, greatest value first, and the upper half; the lower one has the odd post.
     low, high = (-values[: half - unseen][::-1]).tolist(), values[half - unseen :].tolist()
-    count, out = earlier, []
-    for date, group in rows[~known].sort_values("date").groupby("date")["value"]:
+    own = rows[~known].sort_values("date")
+    dates, added = own["date"].to_numpy(), own["value"].tolist()
+    starts = np.flatnonzero(np.append(True, dates[1:] != dates[:-1])).tolist()
+    count, medians = earlier, []
+    for start, end in zip(starts, [*starts[1:], len(added)]):
         median = None if not count else -low[0] if count % 2 else (high[0] - low[0]) / 2
-        out.append((rows["channel_id"].iloc[0], date, count, median))
-        for value in group:
+        medians.append((count, median))
+        for value in added[start:end]:
             count += 1
             if count % 2:
                 heapq.heappush(low, -heapq.heappushpop(high, value))
             else:
                 heapq.heappush(high, -heapq.heappushpop(low, -value))
-    return pd.DataFrame(out, columns=["channel_id", "date", "num_history", "typical_log_views"])
+    found = pd.DataFrame(medians, columns=["num_history", "typical_log_views"])
+    return found.assign(channel_id=rows["channel_id"].iloc[0], date=dates[starts])
