@@ -75,15 +75,7 @@ def approx_k_nearest(
     columns = ["id", "label", "embedding"]
     asked = placed.select(F.explode("cells").alias("cell"), *columns)
     held = placed.select(F.get("cells", F.lit(0)).alias("cell"), *columns)
-    blocks = lambda df, name: df.groupBy("cell").agg(F.ceil(F.count(F.lit(1)) / block_rows).alias(name))
-    # A large cell, or one that many queries look into, is searched block by block.
-    sizes = durable(blocks(held, "held").join(blocks(asked, "asked"), "cell"))
-    part = lambda count: F.pmod(F.xxhash64("id"), count)
-    every = lambda count: F.explode(F.sequence(F.lit(0), F.col(count) - 1))
-    by = ["cell", "of_held", "of_asked"]
-    queries = asked.join(sizes, "cell").select("cell", every("held").alias(by[1]), part("asked").alias(by[2]), *neighbors._fresh())
-    candidates = held.join(sizes, "cell").select("cell", part("held").alias(by[1]), every("asked").alias(by[2]), *neighbors._fresh())
-    met = queries.groupBy(*by).cogroup(candidates.groupBy(*by))
+    met = neighbors.met_in_cells(asked, held, block_rows)
     found = durable(neighbors.rank_neighbors(met.applyInPandas(neighbors._top_rows(k), neighbors.NEIGHBOR_SCHEMA), k))
 
     full = found.where(F.col("rank") == min(k, n - 1)).select(F.col("query_id").alias("id"))

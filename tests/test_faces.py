@@ -3,6 +3,7 @@
 import os
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from tessera.jobs import faces as jobs
@@ -165,3 +166,22 @@ def test_approx_neighbors_within_allowed_error(spark, data_root, folder):
         total += len(rows)
     assert first_ok >= 0.9 * len(exact)
     assert recall >= 0.8 * total
+
+
+def test_few_pairs_need_exact_distances(monkeypatch):
+    """Far from the origin, a matrix product alone would put near vectors in a wrong order."""
+    rng = np.random.default_rng(6)
+    vecs = (1e4 + rng.normal(size=(1500, 8))).astype(np.float32).astype(np.float64)
+    vecs[700:720] = vecs[3]
+    rows = pd.DataFrame({"id": rng.permutation(1500), "label": rng.integers(0, 60, 1500), "embedding": list(vecs)})
+    compared = []
+    exact = neighbors._pair_distances
+    monkeypatch.setattr(neighbors, "_pair_distances", lambda q, c, row, col: compared.append(len(row)) or exact(q, c, row, col))
+    near = neighbors._top_rows(5)(rows, rows).groupby("query_id")["neighbor_id"].agg(list)
+    labels = neighbors._top_labels(5)(rows, rows).groupby("query_id")["label"].agg(list)
+    assert sum(compared) < 0.05 * len(rows) ** 2
+    for at in range(0, 1500, 50):
+        distance = np.sqrt(((vecs[at] - vecs) ** 2).sum(axis=1))
+        ranked = rows.assign(distance=distance).drop(index=at).sort_values(["distance", "id"])
+        assert near[rows["id"][at]] == ranked["id"].head(5).tolist()
+        assert labels[rows["id"][at]] == ranked["label"].drop_duplicates().head(5).tolist()
