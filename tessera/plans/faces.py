@@ -42,17 +42,17 @@ def split_rows(embeddings: DataFrame, split: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 
-def nearest_neighbors(embeddings: DataFrame, split: str = "val", k: int = 5, block_rows: int = 2048) -> DataFrame:
+def nearest_neighbors(embeddings: DataFrame, split: str = "val", k: int = 5, block_rows: int = neighbors.BLOCK_ROWS) -> DataFrame:
     """Exact ``k`` nearest other images of each image in one split."""
     return neighbors.k_nearest(split_rows(embeddings, split), k, block_rows)
 
 
-def label_ranking(embeddings: DataFrame, split: str = "val", n: int = 5, block_rows: int = 2048) -> DataFrame:
+def label_ranking(embeddings: DataFrame, split: str = "val", n: int = 5, block_rows: int = neighbors.BLOCK_ROWS) -> DataFrame:
     """For each image, the first ``n`` distinct labels in order of nearest other image."""
     return neighbors.label_ranking(split_rows(embeddings, split), n, block_rows)
 
 
-def retrieval_accuracy(embeddings: DataFrame, split: str = "val", ns=(1, 5), block_rows: int = 2048) -> DataFrame:
+def retrieval_accuracy(embeddings: DataFrame, split: str = "val", ns=(1, 5), block_rows: int = neighbors.BLOCK_ROWS) -> DataFrame:
     """Leave-one-out top-n label retrieval accuracy for each ``n`` in ``ns``."""
     ranked = neighbors.label_ranking(split_rows(embeddings, split), max(ns), block_rows)
     return neighbors.top_n_accuracy(ranked, ns)
