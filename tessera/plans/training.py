@@ -167,12 +167,22 @@ def _vecs(series: pd.Series) -> np.ndarray:
     return np.stack([np.asarray(v, dtype=np.float64) for v in series])
 
 
+def _members(triplets: DataFrame, vectors: DataFrame) -> DataFrame:
+    """Label and vector of every triplet's members, a row each.
+
+    Short rows of ids go to the vectors, and each vector then goes straight to its batch.
+    """
+    roles = F.array(*(F.struct(F.lit(r).alias("role"), F.col(f"{r}_id").alias("id")) for r in faces.ROLES))
+    return triplets.select("batch", "anchor_id", F.inline(roles)).join(vectors, "id").drop("id")
+
+
 def _scored(p: Projection, batch: pd.DataFrame, n_hardest: int | None, margin: float) -> tuple[pd.DataFrame, Projection]:
     """A batch's loss and accuracies as a row, and the gradient of the loss."""
-    batch = batch.sort_values("anchor_id")
-    vectors = [_vecs(batch[f"{role}_vec"]) for role in faces.ROLES]
+    parts = [batch.loc[batch["role"] == r, ["anchor_id", "label", "embedding"]].set_index("anchor_id").add_prefix(f"{r}_") for r in faces.ROLES]
+    triplets = parts[0].join(parts[1]).join(parts[2]).sort_index()
+    vectors = [_vecs(triplets[f"{role}_embedding"]) for role in faces.ROLES]
     loss, gradient, keep, projected = triplet_objective(p, *vectors, n_hardest, margin)
-    labels = np.concatenate([batch[f"{role}_label"].to_numpy()[keep] for role in faces.ROLES])
+    labels = np.concatenate([triplets[f"{role}_label"].to_numpy()[keep] for role in faces.ROLES])
     accuracy = faces.leave_one_out_accuracy(np.concatenate([y[keep] for y in projected]), labels, (1, 5), exact=False)
     row = {"batch": int(batch["batch"].iloc[0]), "loss": loss, "acc_1": accuracy[1], "acc_5": accuracy[5], "steps": 0, "state": None}
     return pd.DataFrame([row]), gradient
@@ -273,17 +283,22 @@ def fit_projection(
     batches = (train_ids.select(F.max("batch")).first()[0] or 0) + 1
     copies = max(1, min(replicas, batches // least_batches))
 
-    def gathered(ids: DataFrame, epoch: int) -> DataFrame:
-        own = ids.where(F.col("epoch") == epoch)
-        return faces.gather_triplets(own, emb).join(own.select("anchor_id", "batch"), "anchor_id")
+    # Kept by id, so that the vectors wait for each epoch's ids where they are.
+    parts = int(emb.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    kept = {split: faces.split_rows(emb, split).repartition(parts, "id").persist() for split in (train_split, val_split)}
+    for rows in kept.values():
+        rows.count()  # only of a filled cache do joins know how it is dealt out
+
+    def gathered(ids: DataFrame, split: str, epoch: int) -> DataFrame:
+        return _members(ids.where(F.col("epoch") == epoch), kept[split])
 
     for epoch in range(epochs):
-        dealt = gathered(train_ids, epoch).repartition(copies, "batch").sortWithinPartitions("batch")
+        dealt = gathered(train_ids, train_split, epoch).repartition(copies, "batch").sortWithinPartitions("batch")
         rows = dealt.mapInPandas(_replica(params, opt, n_hardest, margin), STEP_SCHEMA).collect()
         trained = [r for r in rows if r["state"]]
         if trained:
             params = _averaged(params, opt, trained)
-        judged = gathered(val_ids, epoch).groupBy("batch").applyInPandas(_judge(params, margin), STEP_SCHEMA).collect()
+        judged = gathered(val_ids, val_split, epoch).groupBy("batch").applyInPandas(_judge(params, margin), STEP_SCHEMA).collect()
         for split, logs in (("train", [r for r in rows if not r["state"]]), ("val", judged)):
             if logs:
                 means = {c: float(np.mean([r[c] for r in logs])) for c in ("loss", "acc_1", "acc_5")}
@@ -292,6 +307,8 @@ def fit_projection(
         if val_loss < best_loss:
             best, best_epoch, best_loss = params, epoch, val_loss
         plateau.step(val_loss, opt)
+    for rows in kept.values():
+        rows.unpersist()
     return TrainingResult(best, best_epoch, best_loss, history)
 
 

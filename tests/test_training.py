@@ -88,6 +88,22 @@ def test_replicas_learn_and_jobs_do_not_grow_with_batches(spark):
     assert losses[-1] < losses[0]
 
 
+def test_vectors_go_straight_to_their_batch(spark, capsys):
+    """Only ids meet the vectors, which are kept by id; none is moved to find the next member."""
+    rows = clustered(spark, 60).select("id", "label", "embedding")
+    kept = rows.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "id").persist()
+    kept.count()
+    triplets = spark.createDataFrame([(7, 1, 11, 2), (7, 2, 12, 1)], "batch long, anchor_id long, positive_id long, negative_id long")
+    members = training._members(triplets.repartition(4), kept.hint("merge"))
+    members.explain()
+    above = capsys.readouterr().out.split("InMemoryRelation")[0]
+    assert above.count("Exchange hashpartitioning(id") == 1
+    vectors = {r["id"]: (r["label"], r["embedding"]) for r in rows.collect()}
+    found = {(r["batch"], r["anchor_id"], r["role"]): (r["label"], r["embedding"]) for r in members.collect()}
+    assert found == {(7, a, role): vectors[i] for a, *ids in ((1, 1, 11, 2), (2, 2, 12, 1)) for role, i in zip(faces.ROLES, ids)}
+    kept.unpersist()
+
+
 def test_average_weighs_replicas_by_steps():
     start = training.init_projection(2, 3)
     optimiser, size = training.Adam(), len(start.flat())
