@@ -151,7 +151,11 @@ def sample_triplet_epochs(embeddings: DataFrame, split: str = "train", seed: int
     placed, total = _placed_rows(embeddings, split)
     if placed is None:
         return embeddings.sparkSession.createDataFrame([], schema)
-    anchors = placed.where(F.col("c") >= 2).select(
+    anchors = placed.where(F.col("c") >= 2)
+    if len(epochs) > 1:
+        # Few short rows become many draws: share them out first.
+        anchors = anchors.repartition(embeddings.sparkSession.sparkContext.defaultParallelism, "id")
+    anchors = anchors.select(
         "id", "pos", "c", "o", F.explode(F.array(*[F.lit(int(e)) for e in epochs])).alias("epoch")
     )
     h1 = md5_uniform_int(F.lit(seed), F.col("epoch"), F.col("id"), F.lit("positive"))
@@ -288,20 +292,17 @@ def leave_one_out_accuracy(vecs: np.ndarray, labels: np.ndarray, ns=(1, 5), exac
         return {n: float("nan") for n in ns}
     dist = distance_matrix(vecs, exact)
     np.fill_diagonal(dist, np.inf)
-    order = np.argsort(labels, kind="stable")
-    sorted_labels = labels[order]
-    starts = np.flatnonzero(np.r_[True, sorted_labels[1:] != sorted_labels[:-1]])
-    d = dist[:, order]
-    best = np.minimum.reduceat(d, starts, axis=1)
-    group_of_col = np.repeat(np.arange(len(starts)), np.diff(np.r_[starts, m]))
-    at_best = d == best[:, group_of_col]
-    first_idx = np.minimum.reduceat(np.where(at_best, order[None, :], m), starts, axis=1)
-    ranking = np.lexsort((first_idx, best), axis=-1)
-    own = np.searchsorted(sorted_labels[starts], labels)
-    ranked_best = np.take_along_axis(best, ranking, axis=1)
-    hit_pos = np.argmax(ranking == own[:, None], axis=1)
-    reachable = np.isfinite(np.take_along_axis(ranked_best, hit_pos[:, None], axis=1)[:, 0])
-    return {n: float(((hit_pos < n) & reachable).mean()) for n in ns}
+    codes = np.unique(labels, return_inverse=True)[1]
+    own = np.where(codes[:, None] == codes, dist, np.inf)
+    place = own.argmin(axis=1)  # the first of equal distances
+    least = own[np.arange(m), place]
+    reachable = np.isfinite(least)
+    row, col = np.nonzero(dist <= least[:, None])
+    nearer = (dist[row, col] < least[row]) | (col < place[row])
+    seen = np.zeros((m, codes.max() + 1), dtype=bool)
+    seen[row[nearer], codes[col[nearer]]] = True
+    before = seen.sum(axis=1)
+    return {n: float(((before < n) & reachable).mean()) for n in ns}
 
 
 def _batch_accuracy(ns=(1, 5)):
