@@ -1,7 +1,9 @@
 import numpy as np
+import pandas as pd
 import pytest
 
 from tessera.jobs import training as jobs
+from tessera.operators import neighbors
 from tessera.operators.neighbors import accuracy_between
 
 SCHEMA = "id long, label long, embedding array<float>"
@@ -36,3 +38,15 @@ def test_job(spark, sf_small):
     assert set(rows) == {1, 5}
     for stage in ("accuracy_before", "accuracy_after"):
         assert 0 <= rows[1][stage] <= rows[5][stage] <= 1
+
+
+def test_nearest_own_photo_is_sought_among_own_photos(monkeypatch):
+    rng = np.random.default_rng(9)
+    rows = pd.DataFrame({"id": np.arange(600), "label": np.arange(600) % 30, "embedding": list(rng.normal(size=(600, 4)))})
+    met, bounds = [], neighbors._lower_bounds
+    monkeypatch.setattr(neighbors, "_lower_bounds", lambda q, c: met.append(len(q) * len(c)) or bounds(q, c))
+    found = neighbors._nearest_own(rows, rows).set_index("id")["own_id"]
+    assert sum(met) == 30 * 20**2
+    for at, row in rows.iterrows():
+        own = rows[(rows["label"] == row["label"]) & (rows["id"] != at)]
+        assert found[at] == min(own["id"], key=lambda i: ((rows["embedding"][i] - row["embedding"]) ** 2).sum())
