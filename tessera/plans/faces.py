@@ -277,7 +277,10 @@ def distance_matrix(vecs: np.ndarray, exact: bool = True) -> np.ndarray:
             out[start : start + block.shape[0]] = block
         return out
     sq = (vecs * vecs).sum(axis=1)
-    return np.sqrt(np.maximum(sq[:, None] + sq[None, :] - 2.0 * vecs @ vecs.T, 0.0))
+    out = (-2.0 * vecs) @ vecs.T
+    out += sq[:, None]
+    out += sq
+    return np.sqrt(np.maximum(out, 0.0, out=out), out=out)
 
 
 def leave_one_out_accuracy(vecs: np.ndarray, labels: np.ndarray, ns=(1, 5), exact: bool = True) -> dict[int, float]:
@@ -293,11 +296,14 @@ def leave_one_out_accuracy(vecs: np.ndarray, labels: np.ndarray, ns=(1, 5), exac
     dist = distance_matrix(vecs, exact)
     np.fill_diagonal(dist, np.inf)
     codes = np.unique(labels, return_inverse=True)[1]
-    own = np.where(codes[:, None] == codes, dist, np.inf)
-    place = own.argmin(axis=1)  # the first of equal distances
-    least = own[np.arange(m), place]
+    place, least = np.zeros(m, dtype=int), np.empty(m)
+    by_label = np.argsort(codes, kind="stable")
+    for group in np.split(by_label, np.flatnonzero(np.diff(codes[by_label])) + 1):
+        own = dist[np.ix_(group, group)]
+        first = own.argmin(axis=1)  # the first of equal distances
+        place[group], least[group] = group[first], own[np.arange(len(group)), first]
     reachable = np.isfinite(least)
-    row, col = np.nonzero(dist <= least[:, None])
+    row, col = np.divmod(np.flatnonzero(dist <= np.where(reachable, least, -np.inf)[:, None]), m)
     nearer = (dist[row, col] < least[row]) | (col < place[row])
     seen = np.zeros((m, codes.max() + 1), dtype=bool)
     seen[row[nearer], codes[col[nearer]]] = True

@@ -201,6 +201,11 @@ def _whole_batches(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.concat(held)
 
 
+def _dealt(members: DataFrame, copies: int) -> DataFrame:
+    """Batches in turn to ``copies`` tasks, so that none has more than one batch above the others."""
+    return members.repartitionById(copies, F.pmod("batch", F.lit(copies)).cast("int")).sortWithinPartitions("batch")
+
+
 def _replica(start: Projection, optimiser: Adam, n_hardest: int, margin: float):
     """Train a copy of the network on the batches of one task."""
 
@@ -264,7 +269,7 @@ def fit_projection(
     margin: float = 1.0,
     train_split: str = "train",
     val_split: str = "val",
-    replicas: int = 16,
+    replicas: int = 12,
     least_batches: int = 8,
 ) -> TrainingResult:
     """Train the projection; keep the weights of the epoch with the lowest validation loss.
@@ -293,7 +298,7 @@ def fit_projection(
         return _members(ids.where(F.col("epoch") == epoch), kept[split])
 
     for epoch in range(epochs):
-        dealt = gathered(train_ids, train_split, epoch).repartition(copies, "batch").sortWithinPartitions("batch")
+        dealt = _dealt(gathered(train_ids, train_split, epoch), copies)
         rows = dealt.mapInPandas(_replica(params, opt, n_hardest, margin), STEP_SCHEMA).collect()
         trained = [r for r in rows if r["state"]]
         if trained:

@@ -3,6 +3,8 @@
 import numpy as np
 import pytest
 
+from pyspark.sql import functions as F
+
 from tessera.jobs import training as jobs
 from tessera.plans import faces, training
 from tessera.sources.tables import SCHEMAS, read_table
@@ -137,3 +139,8 @@ def test_jobs(spark, sf_small, scratch):
     mapped = jobs.project_embeddings(spark, sf_small, **settings)
     learned = training.load_projection(spark, f"{folder}/weights")
     assert mapped.exceptAll(training.project(read_table(spark, sf_small, "face_embeddings"), learned)).count() == 0
+
+
+def test_replicas_get_equal_shares(spark):
+    batches = training._dealt(spark.range(24).selectExpr("id AS batch"), 5)
+    assert sorted(batches.groupBy(F.spark_partition_id()).count().toPandas()["count"]) == [4, 5, 5, 5, 5]
