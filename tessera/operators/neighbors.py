@@ -114,6 +114,11 @@ def _pair_distances(q: np.ndarray, c: np.ndarray, row: np.ndarray, col: np.ndarr
     return out
 
 
+def _where(table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Rows and columns of the true entries; much faster than ``np.nonzero`` where few are."""
+    return np.divmod(np.flatnonzero(table), table.shape[1])
+
+
 def _first_of_runs(*keys: np.ndarray) -> np.ndarray:
     """Where a run of equal keys begins."""
     return np.flatnonzero(np.r_[True, np.any([k[1:] != k[:-1] for k in keys], axis=0)])
@@ -141,7 +146,7 @@ def _nearest(q: np.ndarray, ids: np.ndarray, c: np.ndarray, cids: np.ndarray, k:
         if some.shape[1] >= k:
             limit = np.partition(some, k - 1, axis=1)[:, k - 1]
             limit = limit + _slack(limit, squares, width)
-        row, col = np.nonzero(low <= limit[:, None])
+        row, col = _where(low <= limit[:, None])
         other = chunk[row] != cids[col]
         row, col = row[other], col[other]
         if not len(row):
@@ -337,7 +342,7 @@ def _labels_before_own(queries: pd.DataFrame, candidates: pd.DataFrame, most: in
         part, vectors = queries.iloc[start : start + len(low)], q[start : start + len(low)]
         own, squares = part["distance"].to_numpy(), np.einsum("ij,ij->i", vectors, vectors)
         limit, slack = own**2 - squares, _slack(own**2, squares, q.shape[1])
-        row, col = np.nonzero(low <= (limit + slack)[:, None])
+        row, col = _where(low <= (limit + slack)[:, None])
         nearer = labels[col] != part["label"].to_numpy()[row]
         # Close to the limit, exact distances decide.
         close = np.flatnonzero(nearer & (low[row, col] >= (limit - slack)[row]))
