@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from tessera.plans.recommend import similar_titles
+from tessera.plans.recommend import _sharing, similar_titles
 
 
 def brute_force(credits, k):
@@ -26,3 +26,8 @@ def test_equals_brute_force(spark, busy):
     credits = [(f"t{t}", rng.choice(people)) for t in range(90) for _ in range(rng.randrange(1, 6))]
     found = similar_titles(spark.createDataFrame(credits, "tconst string, nconst string"), k=3, busy=busy).collect()
     assert len(found) == len(set(found)) and set(map(tuple, found)) == brute_force(credits, 3)
+
+
+def test_a_pair_is_counted_once(spark):
+    credits = spark.createDataFrame([("t1", "a"), ("t2", "a"), ("t1", "b"), ("t2", "b"), ("t3", "b")], "tconst string, nconst string")
+    assert sorted(map(tuple, _sharing(credits).collect())) == [("t1", "t2", 2), ("t1", "t3", 1), ("t2", "t3", 1)]
