@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 
 from tessera.functions.columns import has_link, log_target, ratio, text_length
 from tessera.operators.language import LanguageModel, detect_language, fit_language_model
+from tessera.operators.relational import spread
 
 FEATURES = (
     "days_since_first_post",
@@ -267,6 +268,6 @@ def learn_languages(samples: DataFrame) -> LanguageModel:
 def detection_report(samples: DataFrame, model: LanguageModel) -> DataFrame:
     """Per language, how many labelled texts there are and how many the model names rightly."""
     texts = samples.where(F.col("text") != "").select("lang", "text")
-    return detect_language(texts, model, output_col="found").groupBy("lang").agg(
+    return detect_language(spread(texts), model, output_col="found").groupBy("lang").agg(
         F.count(F.lit(1)).alias("num_texts"), F.count_if(F.col("found") == F.col("lang")).alias("num_correct")
     )

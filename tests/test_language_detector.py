@@ -23,3 +23,15 @@ def test_saved_detector_gives_the_same_answers(spark, scratch):
     texts = spark.createDataFrame([("THE DOG",), ("собака",), (None,), ("",)], "text string")
     found = [r["post_lang"] for r in detect_language(texts, LanguageModel.load(f"{scratch}/detector")).collect()]
     assert sorted(found) == ["en", "nan", "nan", "ru"]
+
+
+def test_no_job_runs_before_languages_are_asked_for(spark):
+    # Made-up prose in two languages.
+    samples = spark.createDataFrame([("the cat and the dog", "en"), ("кот и собака", "ru")], "text string, lang string")
+    model = plans.learn_languages(samples)
+    group = "detection-planned"
+    spark.sparkContext.setJobGroup(group, group)
+    detect_language(samples.select("text").distinct(), model)
+    jobs_run = spark.sparkContext.statusTracker().getJobIdsForGroup(group)
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert not list(jobs_run)
