@@ -25,7 +25,7 @@ NO_TEXT = "nan"
 
 #: Characters of a text in lower case, without links, and with one space for anything between letters.
 _CHARS = (
-    "split(regexp_replace(regexp_replace(lower(`{}`), '\\\\S*(http|t[.]me)\\\\S*', ' '), "
+    "split(regexp_replace(regexp_replace(lower(`{}`), '(?<!\\\\S)\\\\S*(http|t[.]me)\\\\S*', ' '), "
     "'[^\\\\p{{L}}]+', ' '), '')"
 )
 
@@ -97,7 +97,9 @@ def detect_language(
     scored = scored.withColumn("_chars", F.expr(_CHARS.format(tmp)))
     for stage in stages[1:-1]:
         scored = stage.transform(scored)
-    scored = stages[-1].transform(scored)
+    # Only the verdict is asked for, not the likelihood of every language.
+    bayes = stages[-1].copy({stages[-1].rawPredictionCol: "", stages[-1].probabilityCol: ""})
+    scored = bayes.transform(scored)
     scored = IndexToString(inputCol="_pred", outputCol="_lang", labels=indexer.labels).transform(scored)
     lang: Column = F.when(F.col(text_col).isNull() | (F.length(text_col) == 0), F.lit(NO_TEXT)).otherwise(F.col("_lang"))
-    return scored.withColumn(output_col, lang).drop(tmp, "_chars", "_grams", "_features", "_raw", "_prob", "_pred", "_lang")
+    return scored.withColumn(output_col, lang).drop(tmp, "_chars", "_grams", "_features", "_pred", "_lang")
