@@ -107,15 +107,19 @@ def _describe(texts: DataFrame, words: int, percent: int, common: np.ndarray) ->
     return texts.mapInArrow(describe, f"key {kind}, text_hash long, size long, class long, prefix array<long>, {sketch}")
 
 
+def _sent(chosen: DataFrame) -> DataFrame:
+    """Rows that name texts, written once; joins send them to where the texts lie unless they are too many."""
+    chosen = durable(chosen)
+    return F.broadcast(chosen) if chosen.count() <= MOST_SENT else chosen
+
+
 def _texts_of(pairs: DataFrame, classes: DataFrame, texts: DataFrame) -> DataFrame:
     """``class`` and ``text`` of the classes that ``pairs`` names, read where they lie.
 
     A row that the table repeats gives its text each time.
     """
     named = pairs.select(F.col("a").alias("class")).union(pairs.select("b")).distinct()
-    chosen = durable(classes.join(named, "class", "left_semi").select("class", "one.*"))
-    if chosen.count() <= MOST_SENT:
-        chosen = F.broadcast(chosen)
+    chosen = _sent(classes.join(named, "class", "left_semi").select("class", "one.*"))
     same = (texts["text_hash"] == chosen["text_hash"]) & texts["key"].eqNullSafe(chosen["key"])
     return texts.join(chosen, same).select("class", "text")
 
@@ -207,7 +211,8 @@ def _rooted(docs: DataFrame, key: str, text: str, words: int, percent: int) -> D
     groups = own.groupBy("group").agg(F.first("prefix").alias("prefix"), F.min("class").alias("leader"), F.max("class").alias("last"))
     large = groups.where("leader != last").select("group", "leader")
 
-    postings = groups.select("group", F.explode("prefix").alias("shingle"))
+    # Dealt out by shingle once, for the counts and for the join with them: no other table is as large.
+    postings = groups.select("group", F.explode("prefix").alias("shingle")).repartition("shingle")
     parts = F.ceil(F.count(F.lit(1)) / PARTNERS).alias("parts")
     shared = postings.groupBy("shingle").agg(F.min("group").alias("x"), F.max("group").alias("y"), parts).where("x != y")
     postings = durable(postings.join(shared.select("shingle", "parts"), "shingle"))
@@ -298,10 +303,16 @@ def unique_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", w
     is the largest.
     """
     rooted = _rooted(docs, key, text, words, percent).where("root is not null")
-    first = F.min(F.struct(F.col("key").isNull(), "key", "text_hash")).alias("first")
-    chosen = rooted.groupBy("root").agg(first).select(F.col("first.key").alias("_key"), F.col("first.text_hash").alias("_chosen"))
-    has_words = F.length(F.translate(F.coalesce(F.col(text), F.lit("")), " \t\n\x0b\x0c\r", "")) > 0
-    hashed = docs.where(has_words).withColumn("_hash", F.xxhash64(text))
-    same = (F.col("_hash") == F.col("_chosen")) & F.col(key).eqNullSafe(F.col("_key"))
-    kept = hashed.join(chosen, same, "left_semi").dropDuplicates([key, "_hash"]).drop("_hash")
+    rows = rooted.groupBy("root", "key", "text_hash").agg(F.count(F.lit(1)).alias("copies"))
+    first = F.min(F.struct(F.col("key").isNull(), "key", "text_hash", "copies")).alias("first")
+    chosen = durable(rows.groupBy("root").agg(first).select("first.key", "first.text_hash", "first.copies"))
+
+    def picked(which: str) -> DataFrame:
+        named = _sent(chosen.where(which).select(F.col("key").alias("_key"), F.col("text_hash").alias("_chosen")))
+        return hashed.join(named, (F.col("_hash") == F.col("_chosen")) & F.col(key).eqNullSafe(F.col("_key")), "left_semi")
+
+    # Texts are picked where they lie. Only those of repeated rows have to meet.
+    hashed = docs.withColumn("_hash", F.xxhash64(text))
+    kept = picked("copies = 1").unionByName(picked("copies > 1").dropDuplicates([key, "_hash"])).drop("_hash")
+    has_words = F.coalesce(F.col(text).rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
     return kept.unionByName(docs.where(~has_words))

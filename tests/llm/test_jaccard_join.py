@@ -79,6 +79,15 @@ def test_unique_documents_tells_rows_of_one_key_apart(spark):
     assert sorted(map(str, out)) == sorted(map(str, spark.createDataFrame(rows[:4], "doc_id long, text string").collect()))
 
 
+def test_unique_documents_moves_only_texts_of_repeated_rows(spark, capsys):
+    rows = [(1, "some words of a text"), (2, "words that come twice here"), (2, "words that come twice here"), (3, " "), (3, " ")]
+    out = unique_documents(spark.createDataFrame(rows, "doc_id long, text string"))
+    out.explain()
+    above = capsys.readouterr().out.split("Aggregate")[0]
+    assert "BroadcastHashJoin" in above and "Exchange hashpartitioning" not in above
+    assert sorted(map(tuple, out.collect())) == rows[:2] + rows[3:]
+
+
 def test_sketches_never_exceed_the_difference():
     """Each differing bin stands for a shingle of one set only, whatever the two sizes."""
     rng = np.random.default_rng(2)
