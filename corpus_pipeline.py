@@ -44,7 +44,8 @@ def mix_by_source(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Tokenize the documents and pack their ids into sequences of 4,096."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return pack_examples(docs, path, end_id=2, keep_ids=True)
+    # Workers stay between stages and keep what they remember, so it is less here than usual.
+    return pack_examples(docs, path, end_id=2, keep_ids=True, cached_pieces=100_000)
 
 
 STAGES = [

@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.tokens import WORDS, piece_tokenizer, read_definition, text_batches
+from tessera.llm.tokens import CACHED_PIECES, WORDS, piece_tokenizer, read_definition, text_batches
 
 
 @dataclass(frozen=True)
@@ -121,6 +121,8 @@ class Packer:
         return [(int(self.key[i]), int(self.start[i]) - n, n) for i, n in total.items()]
 
 
+#: Ids that are handed on together.
+_IDS_AT_ONCE = 250_000
 PIECE_COLUMNS = "start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long, loss_tokens long"
 
 
@@ -135,13 +137,15 @@ def pack_examples(
     limits: Limits = Limits(),
     pool_tokens: int = 2_000_000,
     keep_ids: bool = False,
+    cached_pieces: int = CACHED_PIECES,
 ) -> DataFrame:
     """Pack tokenized examples into sequences; one row per piece of an example.
 
     An example is the ids of ``prompt`` (if given; they bear no loss), those of
     ``text``, and ``end_id``. Each task tokenizes its rows, keeps about
     ``pool_tokens`` ids waiting as a choice, and packs them without a shuffle,
-    so neither a frequent key nor a long text gathers rows anywhere.
+    so neither a frequent key nor a long text gathers rows anywhere. It remembers
+    the ids of ``cached_pieces`` pieces of text: fewer take less memory and more time.
 
     Columns: the key, then ``start`` and ``length`` of the piece among its
     example's ids, the ``ids_crc32`` of its ids as unsigned 32-bit numbers, the
@@ -159,13 +163,13 @@ def pack_examples(
     columns = examples.select(F.col(key).alias("key"), F.col(text).alias("text"), start_text.alias("prompt"))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = piece_tokenizer(definition, kind, end_id)
+        tokenizer = piece_tokenizer(definition, kind, end_id, cached_pieces)
         packer, held, number = Packer(limits), {}, 0
         next_sequence = TaskContext.get().partitionId() << 33
 
         def full(reserve: int) -> Iterator[pa.RecordBatch]:
             nonlocal next_sequence
-            rows = []
+            rows, size = [], 0
             for pieces in packer.sequences(reserve):
                 offset = 0
                 for k, start, length in pieces:
@@ -176,9 +180,10 @@ def pack_examples(
                     rows.append((*row, part.astype(np.int32)) if keep_ids else row)
                     offset += length
                 next_sequence += 1
-                if len(rows) >= 10_000:
+                size += offset
+                if len(rows) >= 10_000 or keep_ids and size >= _IDS_AT_ONCE:
                     yield as_batch(rows)
-                    rows = []
+                    rows, size = [], 0
             if rows:
                 yield as_batch(rows)
             for k in held.keys() - set(packer.key.tolist()):

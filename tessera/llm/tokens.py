@@ -16,6 +16,8 @@ import numpy as np
 
 #: Kinds of tokenizer: "words" drops white space; "spaced" keeps a space with the word after it.
 WORDS, SPACED = "words", "spaced"
+#: Pieces that a worker remembers, at some 300 bytes each. Fewer take less memory and more time.
+CACHED_PIECES = 400_000
 
 _LATIN = "A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u012f\u0131-\u024f"
 _MARKS = "!-&(-/:-@\\[-`{-~"
@@ -40,7 +42,7 @@ _LONE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 class PieceTokenizer:
     """Turns texts into packed little-endian ids, ending each text with ``end_id``."""
 
-    def __init__(self, definition: str, kind: str, end_id: int, cache_size: int = 400_000):
+    def __init__(self, definition: str, kind: str, end_id: int, cache_size: int = CACHED_PIECES):
         from tokenizers import Tokenizer
 
         if kind not in (WORDS, SPACED):
@@ -102,13 +104,13 @@ class PieceTokenizer:
         return [b"".join([cache[p] for p in pieces]) + self._end for pieces in split]
 
 
-def piece_tokenizer(definition: str, kind: str, end_id: int) -> PieceTokenizer:
+def piece_tokenizer(definition: str, kind: str, end_id: int, cache_size: int = CACHED_PIECES) -> PieceTokenizer:
     """One tokenizer per worker process, so that later tasks find its cache warm.
 
     This function is sent to workers by value, so its own globals are new in every task. Modules last.
     """
     kept = sys.modules.setdefault("_tessera_tokenizers", ModuleType("_tessera_tokenizers")).__dict__
-    asked = (definition, kind, end_id)
+    asked = (definition, kind, end_id, cache_size)
     if kept.get("asked") != asked:
         kept.update(asked=asked, tokenizer=PieceTokenizer(*asked))
     return kept["tokenizer"]
@@ -120,7 +122,7 @@ def read_definition(path: str) -> str:
         return f.read()
 
 
-def text_batches(column, max_chars: int = 4_000_000):
+def text_batches(column, max_chars: int = 1_000_000):
     """Slices of an Arrow string column, as (first row, list of texts), of a bounded total size."""
     start, held, size = 0, [], 0
     for i, value in enumerate(column):

@@ -6,10 +6,12 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from tessera.llm.packing import Limits, Packer, pack_examples
+from tessera.llm.tokens import text_batches
 
 
 def run_packer(limits, lengths, loss_from):
@@ -83,3 +85,21 @@ def test_prompts_bear_no_loss(spark, tokenizers_dir):
 def test_empty_table(spark, tokenizers_dir):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert pack_examples(docs, os.path.join(tokenizers_dir, "word_bpe_49k.json"), 2).count() == 0
+
+
+def test_few_remembered_pieces_and_small_batches_give_the_same_rows(spark, tokenizers_dir, monkeypatch):
+    # Made-up words, so that the memory for pieces is cleared again and again.
+    docs = spark.createDataFrame([(i, " ".join(f"w{i * j % 977}x" for j in range(300))) for i in range(60)], "doc_id long, text string")
+    path = os.path.join(tokenizers_dir, "word_bpe_49k.json")
+    usual = pack_examples(docs, path, end_id=2, keep_ids=True).collect()
+    monkeypatch.setattr("tessera.llm.packing._IDS_AT_ONCE", 1)
+    frugal = pack_examples(docs, path, end_id=2, keep_ids=True, cached_pieces=5).collect()
+    assert len(frugal) >= 60
+    assert sorted(frugal) == sorted(usual)
+
+
+def test_texts_are_handled_in_small_batches():
+    texts = pa.array(["x" * 400_000] * 7 + [None])
+    sizes = [sum(len(t or "") for t in part) for _, part in text_batches(texts)]
+    assert sum(sizes) == 2_800_000
+    assert max(sizes) < 1_500_000
